@@ -15,3 +15,18 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_with_tasks() -> None:
+    """Serialise this package's functions by value into Python tasks, so user
+    functions defined here run on executors that do not have the package installed."""
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_tasks()
