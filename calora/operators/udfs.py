@@ -135,7 +135,7 @@ def result_udf(agg: UserAggregate):
 
     @pandas_udf("double")
     def result(accs: pd.Series) -> pd.Series:
-        return pd.Series([agg.result(list(a)) for a in accs], dtype="float64")
+        return pd.Series([None if a is None else agg.result(list(a)) for a in accs], dtype="float64")
 
     return result
 
