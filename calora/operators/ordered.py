@@ -58,22 +58,22 @@ def chunk_width(
     clock: str,
     target_rows: int = 1_000_000,
     min_chunks: int = 1,
+    hot_share: float = 1 / 3,
 ) -> int:
-    """Clock width of a chunk such that the busiest key has about ``target_rows``
-    rows per chunk (assuming its rows spread over the clock's range).
+    """Clock width of a chunk such that a key holding ``hot_share`` of all rows has
+    about ``target_rows`` rows per chunk (assuming its rows spread over the clock's
+    range); without keys the whole table is the one key.
 
-    One aggregation job with map-side partial aggregation; it returns three
-    numbers to the driver.
+    One pass over the clock column with partial aggregation and no shuffle; it
+    returns three numbers to the driver.
     """
     t = clock_number(df, clock)
-    per_key = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.min(t).alias("lo"), F.max(t).alias("hi")
-    )
-    row = per_key.agg(F.max("n").alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
-    if row is None or row["n"] is None or row["lo"] is None:
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.min(t).alias("lo"), F.max(t).alias("hi")).first()
+    if row is None or not row["n"] or row["lo"] is None:
         return 1
+    busiest = row["n"] * (hot_share if keys else 1.0)
     span = int(row["hi"]) - int(row["lo"]) + 1
-    chunks = max(math.ceil(row["n"] / max(1, target_rows)), min_chunks, 1)
+    chunks = max(math.ceil(busiest / max(1, target_rows)), min_chunks, 1)
     return max(1, math.ceil(span / chunks))
 
 
@@ -131,27 +131,48 @@ class OrderedKeys:
         prev = F.col("_prev_id")
         return df.where(prev.isNull() | (prev != F.col(id_col))).drop("_prev_id")
 
-    def prefix(self, df: DataFrame, specs: dict[str, tuple[str, Column]], inclusive: bool = True) -> DataFrame:
+    def prefix(
+        self, df: DataFrame, specs: dict[str, tuple[str, Column]], inclusive: bool = True, raw: DataFrame | None = None
+    ) -> DataFrame:
         """Add running aggregates over each key's rows up to the current row.
 
         ``specs`` maps an output name to ``(kind, expr)`` with kind ``min``,
         ``max`` or ``sum``. With ``inclusive=False`` the current row is left out
         (an aggregate over the earlier rows only; null when there are none, 0
         for ``sum``).
+
+        One window pass computes, per row, the running value inside its chunk and
+        the chunk's total; the first row of each chunk carries the totals into a
+        small per-chunk table, whose running totals over earlier chunks are
+        joined back.
+
+        When every aggregate is a min or max, copies do not change it, and
+        ``raw`` (the rows before copies were dropped) may be given: the chunk
+        totals are then a grouped aggregate of ``raw``, combined partially before
+        its shuffle, so the full rows are exchanged only once.
         """
         df = self.with_chunk(df)
-        w = self.running(inclusive)
+        w = self.window()
+        run = self.running(inclusive)
+        whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         local = df.select(
-            "*", *[_AGG[k](e).over(w).alias(f"_loc_{n}") for n, (k, e) in specs.items()]
-        )
-        summary = df.groupBy(*self.keys, CHUNK).agg(
-            *[_AGG[k](e).alias(f"_sum_{n}") for n, (k, e) in specs.items()]
+            "*",
+            F.row_number().over(w).alias("_rn"),
+            *[_AGG[k](e).over(run).alias(f"_loc_{n}") for n, (k, e) in specs.items()],
+            *[_AGG[k](e).over(whole).alias(f"_tot_{n}") for n, (k, e) in specs.items()],
         )
+        if raw is not None and all(k in ("min", "max") for k, _ in specs.values()):
+            summary = self.with_chunk(raw).groupBy(*self.keys, CHUNK).agg(
+                *[_AGG[k](e).alias(f"_tot_{n}") for n, (k, e) in specs.items()]
+            )
+            local = local.drop(*[f"_tot_{n}" for n in specs])
+        else:
+            summary = local.where(F.col("_rn") == 1).select(*self.keys, CHUNK, *[f"_tot_{n}" for n in specs])
         before = Window.partitionBy(*self.keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
         carry = summary.select(
-            *self.keys, CHUNK, *[_AGG[k](F.col(f"_sum_{n}")).over(before).alias(f"_car_{n}") for n, (k, _) in specs.items()]
+            *self.keys, CHUNK, *[_AGG[k](F.col(f"_tot_{n}")).over(before).alias(f"_car_{n}") for n, (k, _) in specs.items()]
         )
-        out = self._join_carry(local, carry)
+        out = self._join_carry(local.drop("_rn", *[f"_tot_{n}" for n in specs if f"_tot_{n}" in local.columns]), carry)
         for n, (k, _) in specs.items():
             out = out.withColumn(n, _combine(k, F.col(f"_car_{n}"), F.col(f"_loc_{n}")))
         return out.drop(*[f"_loc_{n}" for n in specs], *[f"_car_{n}" for n in specs])
@@ -162,14 +183,22 @@ class OrderedKeys:
 
     def lookback(self, df: DataFrame, n: int, value: Column, name: str) -> DataFrame:
         """Add ``name``: the values of the key's ``n`` rows just before each row,
-        oldest first (fewer at the start of the key). Null values are kept."""
+        oldest first (fewer at the start of the key). Null values are kept.
+
+        The last ``n`` rows of every chunk (found in the same sorted pass) are
+        enough to know the ``n`` rows before any chunk.
+        """
         df = self.with_chunk(df)
         w = self.window()
+        whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         payload = F.struct(*[F.col(c) for c in self.order], value.alias("v"))
-        df = df.withColumn("_pl", payload)
-        # The last n rows of every chunk are enough to know the n rows before any chunk.
-        tail_w = Window.partitionBy(*self.keys, CHUNK).orderBy(*[F.col(c).desc() for c in self.order])
-        tails = df.withColumn("_rd", F.row_number().over(tail_w)).where(F.col("_rd") <= n)
+        local = df.select(
+            "*",
+            payload.alias("_pl"),
+            (F.count(F.lit(1)).over(whole) - F.row_number().over(w)).alias("_from_end"),
+            F.transform(F.collect_list(payload).over(w.rowsBetween(-n, -1)), lambda s: s["v"]).alias("_local"),
+        )
+        tails = local.where(F.col("_from_end") < n).select(*self.keys, CHUNK, *self.order, "_pl")
         key_w = Window.partitionBy(*self.keys).orderBy(*self.order)
         tails = tails.select(
             *self.keys,
@@ -180,10 +209,9 @@ class OrderedKeys:
         carry = tails.where(F.col("_prev_chunk").isNull() | (F.col("_prev_chunk") != F.col(CHUNK))).select(
             *self.keys, CHUNK, F.transform("_carry", lambda s: s["v"]).alias("_carry")
         )
-        local = F.transform(F.collect_list("_pl").over(w.rowsBetween(-n, -1)), lambda s: s["v"])
-        df = df.withColumn("_local", local)
-        out = self._join_carry(df, carry)
-        full = F.concat(F.coalesce(F.col("_carry"), F.array().cast(out.schema["_local"].dataType)), F.col("_local"))
-        start = F.greatest(F.size(full) - F.lit(n - 1), F.lit(1))
-        out = out.withColumn(name, F.slice(full, start, F.lit(n)))
-        return out.drop("_pl", "_local", "_carry")
+        out = self._join_carry(local.drop("_pl", "_from_end"), carry)
+        empty = F.array().cast(out.schema["_local"].dataType)
+        full = F.concat(F.coalesce(F.col("_carry"), empty), F.col("_local"))
+        out = out.withColumn("_full", full)
+        start = F.greatest(F.size("_full") - F.lit(n - 1), F.lit(1))
+        return out.withColumn(name, F.slice(F.col("_full"), start, F.lit(n))).drop("_local", "_carry", "_full")

@@ -32,6 +32,7 @@ def running_extreme_record(
     record: list[str],
     highest: bool,
     out_prefix: str,
+    raw: DataFrame | None = None,
 ) -> DataFrame:
     """For every row, the record holding the key's highest (or lowest) ``value``
     so far; the earliest row in the order wins ties. Adds ``{out_prefix}{field}``
@@ -45,7 +46,7 @@ def running_extreme_record(
         *_order_fields(df, seq.order, negate=highest),
         *[F.col(c).alias(f"_r_{c}") for c in record],
     )
-    out = seq.prefix(df, {"_best": ("max" if highest else "min", key)})
+    out = seq.prefix(df, {"_best": ("max" if highest else "min", key)}, raw=raw)
     return out.select(
         *df.columns,
         *([CHUNK] if CHUNK in out.columns and CHUNK not in df.columns else []),

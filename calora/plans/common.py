@@ -12,8 +12,12 @@ DEFAULT_TARGET_ROWS = 1_000_000
 
 
 def distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings with redelivered copies collapsed (copies share ``reading_id``)."""
-    return readings(spark, data_dir).dropDuplicates(["reading_id"])
+    """Readings with redelivered copies collapsed.
+
+    Rows sharing ``reading_id`` are exact copies, so a plain ``distinct`` (a hash
+    aggregate combined partially before its shuffle) collapses them.
+    """
+    return readings(spark, data_dir).distinct()
 
 
 def arrival_keys(df: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS, keys: tuple[str, ...] = ("sensor_id",)) -> OrderedKeys:

@@ -19,46 +19,47 @@ from calora.sources.tables import readings
 
 
 def _usable_sequence(spark: SparkSession, data_dir: str, target_rows: int):
-    r = readings(spark, data_dir).where(usable_temperature())
-    seq = arrival_keys(r, target_rows)
-    return seq.drop_copies(r, "reading_id"), seq
+    raw = readings(spark, data_dir).where(usable_temperature())
+    seq = arrival_keys(raw, target_rows)
+    return seq.drop_copies(raw, "reading_id"), seq, raw
 
 
 def running_max_by(spark: SparkSession, data_dir: str, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """For every usable reading, the sensor's hottest record so far (earliest wins ties)."""
-    r, seq = _usable_sequence(spark, data_dir, target_rows)
-    out = running_extreme_record(r, seq, "temperature", ["reading_id", "ts", "temperature"], True, "max_")
+    r, seq, raw = _usable_sequence(spark, data_dir, target_rows)
+    out = running_extreme_record(r, seq, "temperature", ["reading_id", "ts", "temperature"], True, "max_", raw)
     return out.select("reading_id", "sensor_id", "max_reading_id", "max_ts", "max_temperature")
 
 
 def running_min_by(spark: SparkSession, data_dir: str, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """For every usable reading, the sensor's coldest record so far (earliest wins ties)."""
-    r, seq = _usable_sequence(spark, data_dir, target_rows)
-    out = running_extreme_record(r, seq, "temperature", ["reading_id", "ts", "temperature"], False, "min_")
+    r, seq, raw = _usable_sequence(spark, data_dir, target_rows)
+    out = running_extreme_record(r, seq, "temperature", ["reading_id", "ts", "temperature"], False, "min_", raw)
     return out.select("reading_id", "sensor_id", "min_reading_id", "min_ts", "min_temperature")
 
 
 def running_min_last_ts(spark: SparkSession, data_dir: str, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Rolling reduce: lowest temperature so far, paired with the reading's own (latest-arrived) ts."""
-    r, seq = _usable_sequence(spark, data_dir, target_rows)
-    out = seq.prefix(r, {"min_temperature": ("min", F.col("temperature"))})
+    r, seq, raw = _usable_sequence(spark, data_dir, target_rows)
+    out = seq.prefix(r, {"min_temperature": ("min", F.col("temperature"))}, raw=raw)
     return out.select("reading_id", "sensor_id", "ts", "min_temperature")
 
 
 def running_min_max_ts(spark: SparkSession, data_dir: str, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Rolling reduce: lowest temperature and greatest ts so far."""
-    r, seq = _usable_sequence(spark, data_dir, target_rows)
-    out = seq.prefix(r, {"min_temperature": ("min", F.col("temperature")), "max_ts": ("max", F.col("ts"))})
+    r, seq, raw = _usable_sequence(spark, data_dir, target_rows)
+    out = seq.prefix(r, {"min_temperature": ("min", F.col("temperature")), "max_ts": ("max", F.col("ts"))}, raw=raw)
     return out.select("reading_id", "sensor_id", "max_ts", "min_temperature")
 
 
 def reduce_state_before(spark: SparkSession, data_dir: str, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """For every usable reading, the reduced state of the sensor's earlier usable readings."""
-    r, seq = _usable_sequence(spark, data_dir, target_rows)
+    r, seq, raw = _usable_sequence(spark, data_dir, target_rows)
     out = seq.prefix(
         r,
         {"prev_min_temperature": ("min", F.col("temperature")), "prev_max_ts": ("max", F.col("ts"))},
         inclusive=False,
+        raw=raw,
     )
     return out.select("reading_id", "sensor_id", "prev_min_temperature", "prev_max_ts")
 

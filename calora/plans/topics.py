@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from calora.functions.formatting import csv_line, source_reading_text
-from calora.functions.parsing import SENSOR_ID_RX, declared_csv_fields, ingest_fields, parse_payload
+from calora.functions.parsing import SENSOR_ID_RX, declared_csv, parse_for_ingest, parse_payload
 from calora.functions.time import VALID_FROM, VALID_UNTIL
 from calora.sources.tables import TOPIC_POSITION, topic_messages
 
@@ -20,8 +20,9 @@ MAIN_TOPIC = "sensor-readings"
 
 
 def distinct_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Topic records with redelivered copies collapsed."""
-    return topic_messages(spark, data_dir).dropDuplicates(POSITION)
+    """Topic records with redelivered copies collapsed (copies are exact, so a plain
+    ``distinct`` hash aggregate does it)."""
+    return topic_messages(spark, data_dir).distinct()
 
 
 def parse_records(records: DataFrame, strict: bool = False) -> DataFrame:
@@ -30,8 +31,7 @@ def parse_records(records: DataFrame, strict: bool = False) -> DataFrame:
     Lenient mode tags a malformed record with the first failure and passes it on;
     strict mode stops the job at the first malformed payload.
     """
-    p = parse_payload(F.col("payload"))
-    out = records.select(*POSITION, p.alias("_p")).select(*POSITION, "_p.*")
+    out = parse_payload(records.select(*POSITION, "payload")).drop("payload")
     if strict:
         out = out.withColumn(
             "error",
@@ -52,7 +52,7 @@ def declared_csv_readings(spark: SparkSession, data_dir: str, view: str = "senso
     """Payloads as the headerless CSV table ``id string, time double, temp double``,
     registered under ``view`` for SQL."""
     r = distinct_records(spark, data_dir).where(F.col("payload").isNotNull())
-    out = r.select(*POSITION, declared_csv_fields(F.col("payload")).alias("_c")).select(*POSITION, "_c.*")
+    out = declared_csv(r.select(*POSITION, "payload")).drop("payload")
     out.createOrReplaceTempView(view)
     return spark.table(view)
 
@@ -66,24 +66,17 @@ def ingest_parse(records: DataFrame) -> DataFrame:
     """Parse and judge records for ingestion: adds sensor_id, event_time, temperature
     and ``reason`` (null for a valid record; else the parse failure, 'sensor_id',
     'ts_range' or 'temperature')."""
-    p = ingest_fields(F.col("payload"))
-    df = records.withColumn("_p", p)
-    secs = F.col("_p.seconds")
-    t = F.col("_p.temperature")
+    df = parse_for_ingest(records)
+    secs = F.col("seconds")
+    t = F.col("temperature")
     reason = (
-        F.when(F.col("_p.error").isNotNull(), F.col("_p.error"))
-        .when(~F.col("_p.sensor_id").rlike(SENSOR_ID_RX), F.lit("sensor_id"))
+        F.when(F.col("error").isNotNull(), F.col("error"))
+        .when(~F.col("sensor_id").rlike(SENSOR_ID_RX), F.lit("sensor_id"))
         .when((secs < VALID_FROM) | (secs >= VALID_UNTIL), F.lit("ts_range"))
         .when(F.isnan(t) | (F.abs(t) == F.lit(float("inf"))), F.lit("temperature"))
     )
     micros = (secs * F.lit(1_000_000)).cast("long")
-    return df.select(
-        "*",
-        F.col("_p.sensor_id").alias("sensor_id"),
-        F.timestamp_micros(micros).alias("event_time"),
-        t.alias("temperature"),
-        reason.alias("reason"),
-    ).drop("_p")
+    return df.withColumn("event_time", F.timestamp_micros(micros)).withColumn("reason", reason).drop("seconds", "error")
 
 
 def ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
