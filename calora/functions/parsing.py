@@ -9,7 +9,9 @@ Three readings of the same payload text are needed:
 
 The parsers are staged DataFrame projections: the payload is split once, each
 field is tested once, and later stages refer to the earlier results by name
-(a nested expression would repeat the split and the tests for every use).
+(a nested expression would repeat the split and the tests for every use). The
+parsed values leave through a one-row generator, so a later filter on them is
+evaluated on the results and is not pushed back into the parsing expressions.
 """
 
 from __future__ import annotations
@@ -58,6 +60,11 @@ def _split_fields(df: DataFrame, payload: str, drop_trailing: bool) -> DataFrame
     ).drop(_F)
 
 
+def _emit(df: DataFrame, keep: list[str], values: list[Column]) -> DataFrame:
+    """Pass ``values`` out through a one-row generator (an evaluation boundary)."""
+    return df.select(*keep, F.inline(F.array(F.struct(*values))))
+
+
 def _failure(payload: str, second_ok: str, third_ok: str) -> Column:
     return (
         F.when(F.col(payload).isNull(), F.lit("null"))
@@ -80,12 +87,15 @@ def parse_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
     df = df.withColumn("_ts", integer_or_null(F.col(_F2))).withColumn("_temp", decimal_or_null(F.col(_F3)))
     df = df.withColumn("error", _failure(payload, "_ts", "_temp"))
     ok = F.col("error").isNull()
-    return df.select(
-        *[c for c in df.columns if not c.startswith("_") and c != "error"],
-        F.when(ok, F.col(_F1)).alias("sensor_id"),
-        F.when(ok, F.col("_ts")).alias("ts"),
-        F.when(ok, F.col("_temp")).alias("temperature"),
-        "error",
+    return _emit(
+        df,
+        [c for c in df.columns if not c.startswith("_") and c != "error"],
+        [
+            F.when(ok, F.col(_F1)).alias("sensor_id"),
+            F.when(ok, F.col("_ts")).alias("ts"),
+            F.when(ok, F.col("_temp")).alias("temperature"),
+            F.col("error"),
+        ],
     )
 
 
@@ -96,11 +106,14 @@ def declared_csv(df: DataFrame, payload: str = "payload") -> DataFrame:
     empty id is null and unparsable numbers are null.
     """
     df = _split_fields(df, payload, drop_trailing=False)
-    return df.select(
-        *[c for c in df.columns if not c.startswith("_")],
-        F.nullif(F.col(_F1), F.lit("")).alias("id"),
-        decimal_or_null(F.col(_F2)).alias("time"),
-        decimal_or_null(F.col(_F3)).alias("temp"),
+    return _emit(
+        df,
+        [c for c in df.columns if not c.startswith("_")],
+        [
+            F.nullif(F.col(_F1), F.lit("")).alias("id"),
+            decimal_or_null(F.col(_F2)).alias("time"),
+            decimal_or_null(F.col(_F3)).alias("temp"),
+        ],
     )
 
 
@@ -111,10 +124,13 @@ def parse_for_ingest(df: DataFrame, payload: str = "payload") -> DataFrame:
     df = df.withColumn("_secs", seconds_or_null(F.col(_F2))).withColumn("_temp", decimal_or_null(F.col(_F3)))
     df = df.withColumn("error", _failure(payload, "_secs", "_temp"))
     ok = F.col("error").isNull()
-    return df.select(
-        *[c for c in df.columns if not c.startswith("_") and c != "error"],
-        F.when(ok, F.col(_F1)).alias("sensor_id"),
-        F.when(ok, F.col("_secs")).alias("seconds"),
-        F.when(ok, F.col("_temp")).alias("temperature"),
-        "error",
+    return _emit(
+        df,
+        [c for c in df.columns if not c.startswith("_") and c != "error"],
+        [
+            F.when(ok, F.col(_F1)).alias("sensor_id"),
+            F.when(ok, F.col("_secs")).alias("seconds"),
+            F.when(ok, F.col("_temp")).alias("temperature"),
+            F.col("error"),
+        ],
     )

@@ -132,7 +132,12 @@ class OrderedKeys:
         return df.where(prev.isNull() | (prev != F.col(id_col))).drop("_prev_id")
 
     def prefix(
-        self, df: DataFrame, specs: dict[str, tuple[str, Column]], inclusive: bool = True, raw: DataFrame | None = None
+        self,
+        df: DataFrame,
+        specs: dict[str, tuple[str, Column]],
+        inclusive: bool = True,
+        raw: DataFrame | None = None,
+        key_totals: bool = False,
     ) -> DataFrame:
         """Add running aggregates over each key's rows up to the current row.
 
@@ -150,6 +155,9 @@ class OrderedKeys:
         ``raw`` (the rows before copies were dropped) may be given: the chunk
         totals are then a grouped aggregate of ``raw``, combined partially before
         its shuffle, so the full rows are exchanged only once.
+
+        With ``key_totals`` each row also gets ``{name}_total``, the aggregate over
+        all rows of its key (taken from the small per-chunk table).
         """
         df = self.with_chunk(df)
         w = self.window()
@@ -169,8 +177,12 @@ class OrderedKeys:
         else:
             summary = local.where(F.col("_rn") == 1).select(*self.keys, CHUNK, *[f"_tot_{n}" for n in specs])
         before = Window.partitionBy(*self.keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+        key_all = Window.partitionBy(*self.keys)
         carry = summary.select(
-            *self.keys, CHUNK, *[_AGG[k](F.col(f"_tot_{n}")).over(before).alias(f"_car_{n}") for n, (k, _) in specs.items()]
+            *self.keys,
+            CHUNK,
+            *[_AGG[k](F.col(f"_tot_{n}")).over(before).alias(f"_car_{n}") for n, (k, _) in specs.items()],
+            *([_AGG[k](F.col(f"_tot_{n}")).over(key_all).alias(f"{n}_total") for n, (k, _) in specs.items()] if key_totals else []),
         )
         out = self._join_carry(local.drop("_rn", *[f"_tot_{n}" for n in specs if f"_tot_{n}" in local.columns]), carry)
         for n, (k, _) in specs.items():

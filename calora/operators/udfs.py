@@ -94,16 +94,35 @@ class MeanAggregate:
     def result(self, acc: list[float]) -> float | None:
         return acc[0] / acc[1] if acc[1] > 0 else None
 
+    def accumulate_groups(self, pdf: pd.DataFrame, keys: list[str], value: str) -> pd.DataFrame:
+        """Vectorised accumulation of every key of a batch at once: ``keys`` plus the
+        accumulator fields."""
+        v = pd.to_numeric(pdf[value], errors="coerce")
+        g = pd.DataFrame({**{k: pdf[k] for k in keys}, "sum": v.fillna(0.0), "count": v.notna().astype("float64")})
+        return g.groupby(keys, sort=False, dropna=False, as_index=False)[["sum", "count"]].sum()
+
 
 def aggregate_per_key(df: DataFrame, keys: list[str], value: str, agg: UserAggregate, name: str) -> DataFrame:
-    """Run a user aggregate per key: partial accumulators per Arrow batch, native merge, Python result."""
+    """Run a user aggregate per key: partial accumulators per Arrow batch, native merge, Python result.
+
+    A user aggregate may offer ``accumulate_groups(batch, keys, value)`` to
+    accumulate all keys of a batch at once (vectorised); otherwise
+    ``accumulate`` is called per key of the batch.
+    """
     nf = len(agg.fields)
     acc_cols = [f"_acc{i}" for i in range(nf)]
     key_schema = [df.schema[k] for k in keys]
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in key_schema] + [f"{c} double" for c in acc_cols])
 
+    vectorised = hasattr(agg, "accumulate_groups")
+
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
+            if vectorised:
+                out = agg.accumulate_groups(pdf, keys, value)
+                out.columns = [*keys, *acc_cols]
+                yield out
+                continue
             rows = []
             for k, g in pdf.groupby(keys, sort=False, dropna=False):
                 kt = k if isinstance(k, tuple) else (k,)

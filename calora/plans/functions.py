@@ -58,11 +58,10 @@ def lateral_split_udtf(spark: SparkSession, data_dir: str, sep: str = "_") -> Da
 
 def avg_temperature_udaf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean usable temperature per sensor through the user aggregate (table-API call)."""
-    r = distinct_readings(spark, data_dir).where(usable_temperature())
+    r = distinct_readings(spark, data_dir).select("sensor_id", F.when(usable_temperature(), F.col("temperature")).alias("temperature"))
+    # Every sensor gets a row; one with no usable reading has a null mean.
     out = aggregate_per_key(r, ["sensor_id"], "temperature", MeanAggregate(), "avgtemp")
-    # Sensors with no usable reading still get a row, with a null mean.
-    ids = distinct_readings(spark, data_dir).select("sensor_id").distinct()
-    return ids.join(out, "sensor_id", "left").select(F.col("sensor_id").alias("id"), "avgtemp")
+    return out.select(F.col("sensor_id").alias("id"), "avgtemp")
 
 
 def avg_temperature_udaf_sql(spark: SparkSession, data_dir: str, view: str = "readings_distinct", target_rows: int = 1_000_000) -> DataFrame:
