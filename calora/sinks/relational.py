@@ -69,14 +69,22 @@ def merge_upsert(
     values: list[str],
     props: dict[str, str] | None = None,
     staging: str | None = None,
+    string_type: str = "VARCHAR(4000)",
 ) -> None:
     """Upsert ``df`` (one row per key) into ``table``: update matching keys, insert new ones.
 
     The rows go to a staging table in bulk, then one standard MERGE applies them.
+    Text columns of the staging table are declared as ``string_type`` so they
+    compare with the target's keys.
     """
     props = props or {}
     staging = staging or f"{table}_staging"
-    df.select(*keys, *values).write.jdbc(url, staging, mode="overwrite", properties=props)
+    rows = df.select(*keys, *values)
+    text_cols = ", ".join(f"{f.name} {string_type}" for f in rows.schema if f.dataType.simpleString() == "string")
+    w = rows.write
+    if text_cols:
+        w = w.option("createTableColumnTypes", text_cols)
+    w.jdbc(url, staging, mode="overwrite", properties=props)
     on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
     sets = ", ".join(f"{v} = s.{v}" for v in values)
     cols = ", ".join([*keys, *values])
