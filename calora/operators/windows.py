@@ -45,12 +45,13 @@ def max_and_last(value: str, last_col: str, order: list[str], max_name: str = "m
     return [F.max(usable_value(F.col(value))).alias(max_name), last_by_order(F.col(last_col), order).alias(last_name)]
 
 
-def session_starts(df: DataFrame, seq: OrderedKeys, time_col: str, gap: int) -> DataFrame:
+def session_starts(df: DataFrame, seq: OrderedKeys, time_col: str, gap: int, raw: DataFrame | None = None) -> DataFrame:
     """Add ``session_start``: rows whose spans ``[t, t + gap)`` overlap or touch, per
     key, share a session that starts at its earliest ``t``. ``seq`` orders each key
-    by ``time_col`` (numeric)."""
+    by ``time_col`` (numeric); ``raw`` (rows before copies were dropped) lets the
+    first running maximum use pre-aggregated chunk summaries."""
     t = F.col(time_col)
-    df = seq.prefix(df, {"_prev_t": ("max", t)}, inclusive=False)
+    df = seq.prefix(df, {"_prev_t": ("max", t)}, inclusive=False, raw=raw)
     starts = F.when(F.col("_prev_t").isNull() | (t - F.col("_prev_t") > gap), t)
     df = df.withColumn("_start_t", starts).drop("_prev_t")
     df = seq.prefix(df, {"session_start": ("max", F.col("_start_t"))}).drop("_start_t")

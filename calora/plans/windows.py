@@ -75,10 +75,10 @@ def _event_time_keys(df: DataFrame, target_rows: int) -> OrderedKeys:
 
 def session_window_max(spark: SparkSession, data_dir: str, gap: int = 5, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Session windows (``gap`` seconds) per sensor: highest temperature and last-arrived ts."""
-    r = readings(spark, data_dir).where(valid_seconds(F.col("ts")))
-    seq = _event_time_keys(r, target_rows)
-    r = seq.drop_copies(r, "reading_id")
-    r = session_starts(r, seq, "ts", gap)
+    raw = readings(spark, data_dir).where(valid_seconds(F.col("ts")))
+    seq = _event_time_keys(raw, target_rows)
+    r = seq.drop_copies(raw, "reading_id")
+    r = session_starts(r, seq, "ts", gap, raw=raw)
     out = r.groupBy("sensor_id", "session_start").agg(
         (F.max("ts") + gap).alias("_end"), *max_and_last("temperature", "ts", ARRIVAL)
     )
