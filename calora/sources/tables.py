@@ -65,3 +65,35 @@ def csv_table(spark: SparkSession, path: str, schema: str, view: str | None = No
     if view:
         df.createOrReplaceTempView(view)
     return df
+
+
+def text_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+    """Text files arriving in a folder as a stream, one row per line (column ``value``)."""
+    return spark.readStream.option("maxFilesPerTrigger", str(files_per_batch)).text(path)
+
+
+def kafka_records(spark: SparkSession, bootstrap: str, topics: list[str], group: str, stream: bool = True) -> DataFrame:
+    """Records of Kafka topics in the shape of ``topic_messages``: topic, partition_no,
+    record_offset, msg_key, payload (value as text) and append_time.
+
+    Positions are committed under the consumer ``group``; the query's checkpoint
+    holds the offsets a restarted query resumes from. Needs the Kafka connector on
+    the classpath.
+    """
+    reader = spark.readStream if stream else spark.read
+    raw = (
+        reader.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap)
+        .option("subscribe", ",".join(topics))
+        .option("kafka.group.id", group)
+        .option("startingOffsets", "earliest")
+        .load()
+    )
+    return raw.selectExpr(
+        "topic",
+        "CAST(partition AS INT) AS partition_no",
+        "offset AS record_offset",
+        "CAST(key AS STRING) AS msg_key",
+        "CAST(value AS STRING) AS payload",
+        "timestamp AS append_time",
+    )
