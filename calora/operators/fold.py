@@ -70,52 +70,73 @@ def _fold_sorted(reduce: KeyedReduce, rows: pd.DataFrame, acc: tuple | None) ->
 
 
 def fold_batch(df: DataFrame, seq: OrderedKeys, reduce: KeyedReduce, id_col: str) -> DataFrame:
-    """Per row, the key's accumulator after that row (batch form, chunked)."""
+    """Per row, the key's accumulator after that row (batch form, chunked).
+
+    Rows are hash-partitioned by (key, chunk) and sorted within partitions, so one
+    ``mapInPandas`` pass folds each chunk as a run of consecutive rows, batch by
+    batch (no chunk is held in memory as a whole). The chunk totals (last row of
+    each chunk) are combined in chunk order per key the same way, and each row's
+    accumulator is combined with the carry of the chunks before it.
+    """
     keys = list(seq.keys)
     order = list(seq.order)
-    cols = list(dict.fromkeys([*keys, CHUNK, *order, id_col, *reduce.inputs]))
+    inputs = list(reduce.inputs)
+    cols = list(dict.fromkeys([*keys, CHUNK, *order, id_col, *inputs]))
     df = seq.with_chunk(df).select(*cols)
     schema = df.schema
-    key_ddl = [f"`{f.name}` {f.dataType.simpleString()}" for f in schema if f.name in (*keys, CHUNK)]
-    acc_ddl = [f"`{n}` {t}" for n, t in reduce.fields]
+    ddl = {f.name: f.dataType.simpleString() for f in schema}
     acc_names = [n for n, _ in reduce.fields]
-    local_schema = ", ".join([*key_ddl, f"`{id_col}` {schema[id_col].dataType.simpleString()}", "_last boolean", *acc_ddl])
-
-    def local(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable")
-        accs, _ = _fold_sorted(reduce, pdf, None)
-        out = pdf[[*keys, CHUNK, id_col]].copy()
-        out["_last"] = False
-        if len(out):
-            out.iloc[-1, out.columns.get_loc("_last")] = True
-        for i, n in enumerate(acc_names):
-            out[n] = [a[i] for a in accs]
-        return out
+    acc_ddl = [f"`{n}` {t}" for n, t in reduce.fields]
+    group_cols = [*keys, CHUNK]
+    local_cols = [*group_cols, *order, id_col]
+    local_schema = ", ".join([*[f"`{c}` {ddl[c]}" for c in dict.fromkeys(local_cols)], *acc_ddl])
 
-    folded = df.groupBy(*keys, CHUNK).applyInPandas(local, local_schema)
-    totals = folded.where("_last").select(*keys, CHUNK, *acc_names)
-    carry_schema = ", ".join([*key_ddl, "_c_has boolean", *[f"`_c_{n}` {t}" for n, t in reduce.fields]])
+    def local(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, acc = None, None
+        for pdf in batches:
+            groups = list(zip(*[pdf[c] for c in group_cols]))
+            rows = pdf[inputs].itertuples(index=False, name="Row")
+            accs = []
+            for g, row in zip(groups, rows):
+                if g != current:
+                    current, acc = g, None
+                acc = reduce.first(row) if acc is None else reduce.step(acc, row)
+                accs.append(acc)
+            out = pdf[list(dict.fromkeys(local_cols))].copy()
+            for i, n in enumerate(acc_names):
+                out[n] = [a[i] for a in accs]
+            yield out
 
-    def carries(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(CHUNK)
-        rows, acc = [], None
-        for r in pdf.to_dict("records"):
-            rows.append((*[r[k] for k in keys], r[CHUNK], acc is not None, *(acc if acc is not None else [None] * len(acc_names))))
-            cur = tuple(r[n] for n in acc_names)
-            acc = cur if acc is None else reduce.combine(acc, cur)
-        return pd.DataFrame(rows, columns=[*keys, CHUNK, "_c_has", *[f"_c_{n}" for n in acc_names]])
+    folded = df.repartition(*group_cols).sortWithinPartitions(*group_cols, *order).mapInPandas(local, local_schema)
+    last = F.max_by(F.struct(*[F.col(n) for n in acc_names]), F.struct(*[F.col(c) for c in order]))
+    totals = folded.groupBy(*group_cols).agg(last.alias("_t")).select(*group_cols, *[F.col(f"_t.{n}").alias(n) for n in acc_names])
+    carry_schema = ", ".join([*[f"`{c}` {ddl[c]}" for c in group_cols], "_c_has boolean", *[f"`_c_{n}` {t}" for n, t in reduce.fields]])
 
-    carry = totals.groupBy(*keys).applyInPandas(carries, carry_schema)
-    joined = folded.join(carry, [*keys, CHUNK], "left")
-    out_schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in schema if f.name in keys] + [f"`{id_col}` {schema[id_col].dataType.simpleString()}", *acc_ddl])
+    def carries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, acc = None, None
+        for pdf in batches:
+            rows = []
+            for r in pdf.to_dict("records"):
+                k = tuple(r[c] for c in keys)
+                if k != current:
+                    current, acc = k, None
+                rows.append((*[r[c] for c in group_cols], acc is not None, *(acc if acc is not None else [None] * len(acc_names))))
+                cur = tuple(r[n] for n in acc_names)
+                acc = cur if acc is None else reduce.combine(acc, cur)
+            yield pd.DataFrame(rows, columns=[*group_cols, "_c_has", *[f"_c_{n}" for n in acc_names]])
+
+    carry = totals.repartition(*keys).sortWithinPartitions(*keys, CHUNK).mapInPandas(carries, carry_schema)
+    joined = folded.join(carry, group_cols, "left")
+    out_schema = ", ".join([*[f"`{c}` {ddl[c]}" for c in keys], f"`{id_col}` {ddl[id_col]}", *acc_ddl])
 
     def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             vals = []
-            for r in pdf.to_dict("records"):
-                loc = tuple(r[n] for n in acc_names)
-                car = tuple(r[f"_c_{n}"] for n in acc_names)
-                vals.append(reduce.combine(car, loc) if bool(r["_c_has"]) else loc)
+            has = pdf["_c_has"].tolist()
+            locs = list(zip(*[pdf[n] for n in acc_names]))
+            cars = list(zip(*[pdf[f"_c_{n}"] for n in acc_names]))
+            for h, loc, car in zip(has, locs, cars):
+                vals.append(reduce.combine(car, loc) if h is True or h == 1 else loc)
             out = pdf[[*keys, id_col]].copy()
             for i, n in enumerate(acc_names):
                 out[n] = [v[i] for v in vals]
