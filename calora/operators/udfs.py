@@ -243,3 +243,48 @@ def table_aggregate_per_key(
         .applyInPandas(lambda p: reaccumulate(p.drop(columns=["_b"])), partial_schema)
     )
     return step2.groupBy(*keys).applyInPandas(final, out_schema)
+
+
+# -- row functions ------------------------------------------------------------------
+class RowFunction:
+    """A user filter, map or flat-map over batches of rows, with a setup hook.
+
+    ``open`` runs once per partition (for example to load a model or a lookup
+    file); ``process`` receives a pandas batch and returns the rows to keep, the
+    mapped rows, or several rows per input row.
+    """
+
+    def open(self) -> None:
+        return None
+
+    def process(self, batch: pd.DataFrame) -> pd.DataFrame:
+        raise NotImplementedError
+
+
+def apply_row_function(df: DataFrame, fn: RowFunction, schema: str) -> DataFrame:
+    """Run a user row function over each partition's Arrow batches."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        fn.open()
+        for pdf in batches:
+            yield fn.process(pdf)
+
+    return df.mapInPandas(run, schema)
+
+
+class ThresholdFilter(RowFunction):
+    """A user filter keeping rows whose ``column`` is strictly above ``threshold``
+    (null and NaN never pass). ``condition`` gives the same test as a native column
+    predicate, which is what the filter chain evaluates."""
+
+    def __init__(self, column: str, threshold: float):
+        self.column = column
+        self.threshold = threshold
+
+    def condition(self):
+        c = F.col(self.column)
+        return F.coalesce((c > F.lit(self.threshold)) & ~F.isnan(c), F.lit(False))
+
+    def process(self, batch: pd.DataFrame) -> pd.DataFrame:
+        v = pd.to_numeric(batch[self.column], errors="coerce")
+        return batch[v.notna() & (v > self.threshold)]

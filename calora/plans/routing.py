@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from calora.functions.parsing import SENSOR_ID_RX
 from calora.functions.time import VALID_FROM, VALID_UNTIL, epoch_to_timestamp
 from calora.operators.routing import above, chained_filters, side_output, split_select
+from calora.operators.udfs import ThresholdFilter
 from calora.plans.common import distinct_readings
 from calora.sources.tables import readings
 
@@ -44,9 +45,11 @@ def validate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chained_threshold_filters(spark: SparkSession, data_dir: str, thresholds: tuple[int, ...] = (20, 30, 35)) -> DataFrame:
-    """Readings hotter than 20, then 30, then 35 degrees, one row per stage and kept reading."""
+    """Readings hotter than 20, then 30, then 35 degrees through chained user filters,
+    one row per stage and kept reading. Each filter's native condition is chained, so
+    the whole chain is one pass evaluated on the JVM."""
     r = distinct_readings(spark, data_dir).select("reading_id", "sensor_id", "temperature")
-    stages = [(t, above(F.col("temperature"), t)) for t in thresholds]
+    stages = [(t, ThresholdFilter("temperature", t).condition()) for t in thresholds]
     return chained_filters(r, stages, "threshold").select(
         F.col("threshold").cast("int"), "reading_id", "sensor_id", "temperature"
     )

@@ -97,3 +97,13 @@ def kafka_records(spark: SparkSession, bootstrap: str, topics: list[str], group:
         "CAST(value AS STRING) AS payload",
         "timestamp AS append_time",
     )
+
+
+def from_rows(spark: SparkSession, rows: list, schema: str | None = None) -> DataFrame:
+    """A table from literal records. Without a schema every value is kept as text, so
+    records of mixed types fit one column."""
+    if schema is not None:
+        return spark.createDataFrame(rows, schema)
+    width = max((len(r) for r in rows), default=1)
+    text = [tuple(None if v is None else str(v) for v in r) + (None,) * (width - len(r)) for r in rows]
+    return spark.createDataFrame(text, ", ".join(f"c{i} string" for i in range(width)))

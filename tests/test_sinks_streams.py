@@ -139,3 +139,24 @@ def test_side_output_and_branch_files(spark, small_dir):
     assert sorted(r.reading_id for r in high.collect()) == sorted(r.reading_id for r in tagged.where("branch = 'high'").collect())
     assert os.path.isdir(f"{out_dir}/branch=low")
     assert pd.Series([r.branch for r in tagged.collect()]).isin(["high", "low"]).all()
+
+
+def test_user_row_filters_agree_with_the_native_chain(spark, small_dir):
+    from calora.operators.udfs import ThresholdFilter, apply_row_function
+
+    r = routing.dedupe_redeliveries(spark, small_dir).select("reading_id", "sensor_id", "temperature")
+    schema = "reading_id long, sensor_id string, temperature double"
+    kept = r
+    native = routing.chained_threshold_filters(spark, small_dir)
+    for t in (20, 30, 35):
+        kept = apply_row_function(kept, ThresholdFilter("temperature", t), schema)
+        want = sorted(x.reading_id for x in native.where(F.col("threshold") == t).collect())
+        assert sorted(x.reading_id for x in kept.collect()) == want
+
+
+def test_literal_rows_of_mixed_types(spark):
+    from calora.sources.tables import from_rows
+
+    df = from_rows(spark, [("sensor_1", 1547718199, 35.8), ("sensor_6",), (1, None, "x")])
+    assert df.columns == ["c0", "c1", "c2"]
+    assert [tuple(r) for r in df.collect()] == [("sensor_1", "1547718199", "35.8"), ("sensor_6", None, None), ("1", None, "x")]
