@@ -33,6 +33,8 @@ from calora.sources.tables import (
     sensor_latest,
     topic_messages,
 )
+from calora.operators.words import tokens
+from calora.sources.tables import TEXT_LINES_SCHEMA, text_lines
 from calora.streaming import jobs
 
 ARRIVAL = list(ARRIVAL_ORDER)
@@ -225,6 +227,21 @@ def count_snapshot_csv(spark: SparkSession, data_dir: str, slices: int = SLICES,
     return read_csv(spark, f"{folder}/snapshot", "id string, count bigint")
 
 
+def stream_word_count_stream(spark: SparkSession, data_dir: str, slices: int = SLICES, stop_after: int = STOP_AFTER) -> DataFrame:
+    """The running word count delivered by a stream of the text lines in file order,
+    stopped and restarted once from its checkpoint."""
+    folder = run_folder(spark, "stream_word_count")
+    out_schema = "file_name string, line_no long, pos int, word string, count long"
+
+    def build(stream: DataFrame) -> DataStreamWriter:
+        toks = tokens(stream).withColumnRenamed("token", "word")
+        counted = jobs.running_counts(toks, "word", ["file_name", "line_no", "pos"], out_schema)
+        return counted.writeStream.format("parquet").option("path", f"{folder}/out")
+
+    replay_with_restart(spark, text_lines(spark, data_dir), "file_name", TEXT_LINES_SCHEMA, folder, build, f"{folder}/checkpoint", slices, stop_after)
+    return spark.read.schema(out_schema).parquet(f"{folder}/out")
+
+
 def keyed_fold_udf(spark: SparkSession, data_dir: str, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """A user-written reduce (lowest temperature, greatest ts) over each sensor's usable
     readings in arrival order; one row per reading with the accumulator after it."""

@@ -1,7 +1,9 @@
 """Replaying a stored table as a stream.
 
 A stored table is cut into consecutive slices of an order column (for example
-the arrival time) and each slice is written as its own folder, in order, so a
+the arrival time, or a file name in code-point order; the distinct names of a
+text column are ranked, a table as small as the number of files) and each
+slice is written as its own folder, in order, so a
 file stream source reads the slices as successive micro-batches
 (``maxFilesPerTrigger=1``). Slices can be added later to a folder that a
 stream has already consumed, which is how a stop and restart from a checkpoint
@@ -13,8 +15,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql.types import StringType, TimestampType
 
 
 @dataclass
@@ -38,11 +40,27 @@ class SliceReplay:
         return self._bounds
 
     def slice_of(self) -> F.Column:
+        if isinstance(self.df.schema[self.order_col].dataType, StringType):
+            return F.col("_slice")
         lo, hi = self.bounds()
         width = max(1, (hi - lo + self.slices) // self.slices)
         return F.least(F.floor((self._num() - F.lit(lo)) / F.lit(width)), F.lit(self.slices - 1))
 
+    def _ranked(self) -> DataFrame:
+        """For a text order column: slices by rank of the distinct values (in code-point order)."""
+        values = self.df.select(self.order_col).distinct()
+        n = max(1, values.count())
+        ranks = values.select(
+            self.order_col,
+            F.floor((F.row_number().over(Window.orderBy(self.order_col)) - 1) * self.slices / F.lit(n)).alias("_slice"),
+        )
+        return self.df.join(ranks, self.order_col)
+
     def write(self, i: int) -> None:
+        if isinstance(self.df.schema[self.order_col].dataType, StringType):
+            part = self._ranked().where(F.col("_slice") == i).drop("_slice")
+            part.coalesce(1).write.mode("overwrite").parquet(f"{self.folder}/slice={i:06d}")
+            return
         part = self.df.where(self.slice_of() == i)
         part.coalesce(1).write.mode("overwrite").parquet(f"{self.folder}/slice={i:06d}")
 

@@ -160,3 +160,10 @@ def test_literal_rows_of_mixed_types(spark):
     df = from_rows(spark, [("sensor_1", 1547718199, 35.8), ("sensor_6",), (1, None, "x")])
     assert df.columns == ["c0", "c1", "c2"]
     assert [tuple(r) for r in df.collect()] == [("sensor_1", "1547718199", "35.8"), ("sensor_6", None, None), ("1", None, "x")]
+
+
+def test_stream_word_count_stream_equals_batch(spark, small_dir):
+    from calora.plans import words
+
+    got = spark_rows(streams.stream_word_count_stream(spark, small_dir, slices=3, stop_after=1))
+    assert_same_rows(got, spark_rows(words.stream_word_count(spark, small_dir)))
