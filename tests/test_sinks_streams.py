@@ -120,14 +120,7 @@ def test_late_window_firings_end_in_final_windows(spark, small_dir):
 
 def test_keyed_latest_map_is_last_arrival_per_hour(spark, small_dir):
     got = spark_rows(state.keyed_latest_map(spark, small_dir))
-    sql = """
-    SELECT sensor_id, CASE WHEN ts >= 946684800 AND ts < 4102444800 THEN to_timestamp(ts - ts % 3600) END AS hour_start,
-           arg_max(temperature, (epoch_us(arrived_at), reading_id)) AS temperature,
-           arg_max(reading_id, (epoch_us(arrived_at), reading_id)) AS reading_id
-    FROM readings WHERE temperature IS NOT NULL AND NOT isnan(temperature)
-    GROUP BY 1, 2
-    """
-    assert_same_rows(got, duck_rows(duck(small_dir), sql))
+    assert_same_rows(got, duck_rows(duck(small_dir), state.KEYED_LATEST_MAP_SQL))
 
 
 def test_side_output_and_branch_files(spark, small_dir):
