@@ -104,7 +104,7 @@ def count_snapshot_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return c.groupBy("id").agg(F.count(F.lit(1)).alias("count"))
 
 
-# Reference SQL (DuckDB) ---------------------------------------------------------
+# Expected-result SQL (DuckDB) ---------------------------------------------------------
 _REC = "(SELECT DISTINCT * FROM topic_messages)"
 _FIELDS = """CASE WHEN payload = '' THEN ['']
      WHEN rtrim(payload, ',') = '' THEN []::VARCHAR[]

@@ -1,5 +1,5 @@
 """Shared fixtures: one local Spark session per test run, the test-data folders and a
-DuckDB connection over the same tables for the reference SQL."""
+DuckDB connection over the same tables for the expected-result SQL."""
 
 from __future__ import annotations
 

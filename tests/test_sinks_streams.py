@@ -53,6 +53,7 @@ def test_keyed_delta_table_replay_is_idempotent(spark, tmp_path):
 
 
 def test_jdbc_merge_upsert_with_embedded_database(spark, tmp_path):
+    # An embedded database in the test's own folder, with made-up rows.
     url = f"jdbc:derby:{tmp_path}/db;create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     relational.create_if_missing(spark, url, "SENSOR_LATEST", "CREATE TABLE SENSOR_LATEST (SENSOR_ID VARCHAR(700) PRIMARY KEY, TEMPERATURE DOUBLE)", props)
@@ -150,9 +151,10 @@ def test_user_row_filters_agree_with_the_native_chain(spark, small_dir):
 def test_literal_rows_of_mixed_types(spark):
     from calora.sources.tables import from_rows
 
-    df = from_rows(spark, [("sensor_1", 1547718199, 35.8), ("sensor_6",), (1, None, "x")])
+    # Made-up records of mixed shapes and types, for the test only.
+    df = from_rows(spark, [("probe_a", 12, 1.5), ("probe_b",), (1, None, "x")])
     assert df.columns == ["c0", "c1", "c2"]
-    assert [tuple(r) for r in df.collect()] == [("sensor_1", "1547718199", "35.8"), ("sensor_6", None, None), ("1", None, "x")]
+    assert [tuple(r) for r in df.collect()] == [("probe_a", "12", "1.5"), ("probe_b", None, None), ("1", None, "x")]
 
 
 def test_stream_word_count_stream_equals_batch(spark, small_dir):
