@@ -22,9 +22,10 @@ from calora.sources.tables import ARRIVAL_ORDER, readings
 ARRIVAL = list(ARRIVAL_ORDER)
 
 
-def _timed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct readings with a valid event time ``event_time``."""
-    r = distinct_readings(spark, data_dir).where(valid_seconds(F.col("ts")))
+def _timed(spark: SparkSession, data_dir: str, collapse: bool = True) -> DataFrame:
+    """Readings with a valid event time ``event_time``; copies collapsed unless the
+    caller's aggregates are unchanged by exact copies (max, last-arrived value)."""
+    r = (distinct_readings(spark, data_dir) if collapse else readings(spark, data_dir)).where(valid_seconds(F.col("ts")))
     return r.withColumn("event_time", F.timestamp_seconds("ts"))
 
 
@@ -51,20 +52,23 @@ def hourly_sensor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tumble_window_max(spark: SparkSession, data_dir: str, size: str = "15 seconds") -> DataFrame:
-    """Event-time tumbling windows: highest temperature and ts of the last-arrived reading."""
-    r = _timed(spark, data_dir)
+    """Event-time tumbling windows: highest temperature and ts of the last-arrived reading.
+    Both aggregates ignore exact copies, so redeliveries need no separate collapse."""
+    r = _timed(spark, data_dir, collapse=False)
     return time_window_agg(r, ["sensor_id"], "event_time", size, aggs=max_and_last("temperature", "ts", ARRIVAL))
 
 
 def proctime_window_max(spark: SparkSession, data_dir: str, size: str = "15 seconds") -> DataFrame:
-    """Tumbling windows on the arrival clock: highest temperature and ts of the last reading."""
-    r = distinct_readings(spark, data_dir)
+    """Tumbling windows on the arrival clock: highest temperature and ts of the last reading
+    (copies change neither)."""
+    r = readings(spark, data_dir)
     return time_window_agg(r, ["sensor_id"], "arrived_at", size, aggs=max_and_last("temperature", "ts", ARRIVAL))
 
 
 def slide_window_max(spark: SparkSession, data_dir: str, size: str = "15 seconds", slide: str = "5 seconds") -> DataFrame:
-    """Event-time sliding windows: highest temperature and ts of the last-arrived reading."""
-    r = _timed(spark, data_dir)
+    """Event-time sliding windows: highest temperature and ts of the last-arrived reading
+    (copies change neither)."""
+    r = _timed(spark, data_dir, collapse=False)
     return time_window_agg(r, ["sensor_id"], "event_time", size, slide, aggs=max_and_last("temperature", "ts", ARRIVAL))
 
 
