@@ -32,7 +32,9 @@ from pyspark.sql.types import TimestampType
 
 CHUNK = "_chunk"
 
-_AGG = {"min": F.min, "max": F.max, "sum": F.sum}
+_AGG = {"min": F.min, "max": F.max, "sum": F.sum, "count": F.count}
+# How the chunk totals of earlier chunks combine into a carry.
+_CARRY = {"min": F.min, "max": F.max, "sum": F.sum, "count": F.sum}
 
 
 def _combine(kind: str, carry: Column, local: Column) -> Column:
@@ -40,7 +42,7 @@ def _combine(kind: str, carry: Column, local: Column) -> Column:
         return F.least(carry, local)
     if kind == "max":
         return F.greatest(carry, local)
-    if kind == "sum":
+    if kind in ("sum", "count"):
         return F.coalesce(carry, F.lit(0)) + F.coalesce(local, F.lit(0))
     raise ValueError(kind)
 
@@ -137,23 +139,25 @@ class OrderedKeys:
         inclusive: bool = True,
         raw: DataFrame | None = None,
         key_totals: bool = False,
+        copies_id: str | None = None,
     ) -> DataFrame:
         """Add running aggregates over each key's rows up to the current row.
 
         ``specs`` maps an output name to ``(kind, expr)`` with kind ``min``,
-        ``max`` or ``sum``. With ``inclusive=False`` the current row is left out
-        (an aggregate over the earlier rows only; null when there are none, 0
-        for ``sum``).
+        ``max``, ``sum`` or ``count`` (rows where ``expr`` is not null). With
+        ``inclusive=False`` the current row is left out (an aggregate over the
+        earlier rows only; null when there are none, 0 for ``sum`` and ``count``).
 
         One window pass computes, per row, the running value inside its chunk and
         the chunk's total; the first row of each chunk carries the totals into a
         small per-chunk table, whose running totals over earlier chunks are
         joined back.
 
-        When every aggregate is a min or max, copies do not change it, and
-        ``raw`` (the rows before copies were dropped) may be given: the chunk
-        totals are then a grouped aggregate of ``raw``, combined partially before
-        its shuffle, so the full rows are exchanged only once.
+        ``raw`` (the rows before copies were dropped) lets the chunk totals be a
+        grouped aggregate of ``raw`` instead of a second pass over the window
+        output: min and max are unchanged by copies and are combined partially
+        before their shuffle; a ``count`` counts distinct ``copies_id`` values
+        (or all rows when ``raw`` has no copies). Sums need the window path.
 
         With ``key_totals`` each row also gets ``{name}_total``, the aggregate over
         all rows of its key (taken from the small per-chunk table).
@@ -168,9 +172,15 @@ class OrderedKeys:
             *[_AGG[k](e).over(run).alias(f"_loc_{n}") for n, (k, e) in specs.items()],
             *[_AGG[k](e).over(whole).alias(f"_tot_{n}") for n, (k, e) in specs.items()],
         )
-        if raw is not None and all(k in ("min", "max") for k, _ in specs.values()):
+        if raw is not None and all(k in ("min", "max", "count") for k, _ in specs.values()):
+
+            def total(k: str, e: Column) -> Column:
+                if k == "count" and copies_id is not None:
+                    return F.count_distinct(F.when(e.isNotNull(), F.col(copies_id)))
+                return _AGG[k](e)
+
             summary = self.with_chunk(raw).groupBy(*self.keys, CHUNK).agg(
-                *[_AGG[k](e).alias(f"_tot_{n}") for n, (k, e) in specs.items()]
+                *[total(k, e).alias(f"_tot_{n}") for n, (k, e) in specs.items()]
             )
             local = local.drop(*[f"_tot_{n}" for n in specs])
         else:
@@ -180,17 +190,18 @@ class OrderedKeys:
         carry = summary.select(
             *self.keys,
             CHUNK,
-            *[_AGG[k](F.col(f"_tot_{n}")).over(before).alias(f"_car_{n}") for n, (k, _) in specs.items()],
-            *([_AGG[k](F.col(f"_tot_{n}")).over(key_all).alias(f"{n}_total") for n, (k, _) in specs.items()] if key_totals else []),
+            *[_CARRY[k](F.col(f"_tot_{n}")).over(before).alias(f"_car_{n}") for n, (k, _) in specs.items()],
+            *([_CARRY[k](F.col(f"_tot_{n}")).over(key_all).alias(f"{n}_total") for n, (k, _) in specs.items()] if key_totals else []),
         )
         out = self._join_carry(local.drop("_rn", *[f"_tot_{n}" for n in specs if f"_tot_{n}" in local.columns]), carry)
         for n, (k, _) in specs.items():
             out = out.withColumn(n, _combine(k, F.col(f"_car_{n}"), F.col(f"_loc_{n}")))
         return out.drop(*[f"_loc_{n}" for n in specs], *[f"_car_{n}" for n in specs])
 
-    def position(self, df: DataFrame, name: str = "pos") -> DataFrame:
-        """Add the 1-based position of each row within its key."""
-        return self.prefix(df, {name: ("sum", F.lit(1).cast("long"))})
+    def position(self, df: DataFrame, name: str = "pos", raw: DataFrame | None = None, copies_id: str | None = None) -> DataFrame:
+        """Add the 1-based position of each row within its key. ``raw`` and
+        ``copies_id`` as in ``prefix`` (``raw`` without ``copies_id`` must hold no copies)."""
+        return self.prefix(df, {name: ("count", F.lit(1))}, raw=raw, copies_id=copies_id)
 
     def lookback(self, df: DataFrame, n: int, value: Column, name: str) -> DataFrame:
         """Add ``name``: the values of the key's ``n`` rows just before each row,

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from calora.functions.ordering import last_value
 from calora.operators.ordered import CHUNK, OrderedKeys
 
 
@@ -18,8 +19,11 @@ def usable_value(value: Column) -> Column:
     return F.when(value.isNotNull() & ~F.isnan(value), value)
 
 
-def last_by_order(value: Column, order: list[str]) -> Column:
-    """Aggregate: ``value`` of the group's last row in ``order``."""
+def last_by_order(value: Column, order: list[str], df: DataFrame | None = None) -> Column:
+    """Aggregate: ``value`` of the group's last row in ``order`` (a single numeric
+    order key when ``df`` shows the order columns allow one)."""
+    if df is not None:
+        return last_value(df, value, order)
     return F.max_by(value, F.struct(*[F.col(c) for c in order]))
 
 
@@ -40,9 +44,11 @@ def time_window_agg(
     return out.select(*keys, F.col("_w.start").alias(start), F.col("_w.end").alias(end), *[c for c in out.columns if c not in (*keys, "_w")])
 
 
-def max_and_last(value: str, last_col: str, order: list[str], max_name: str = "max_temperature", last_name: str = "last_ts") -> list[Column]:
+def max_and_last(
+    value: str, last_col: str, order: list[str], max_name: str = "max_temperature", last_name: str = "last_ts", df: DataFrame | None = None
+) -> list[Column]:
     """The window reducer of the feed: highest usable value and ``last_col`` of the last row in ``order``."""
-    return [F.max(usable_value(F.col(value))).alias(max_name), last_by_order(F.col(last_col), order).alias(last_name)]
+    return [F.max(usable_value(F.col(value))).alias(max_name), last_by_order(F.col(last_col), order, df).alias(last_name)]
 
 
 def session_starts(df: DataFrame, seq: OrderedKeys, time_col: str, gap: int, raw: DataFrame | None = None) -> DataFrame:
@@ -58,10 +64,12 @@ def session_starts(df: DataFrame, seq: OrderedKeys, time_col: str, gap: int, raw
     return df
 
 
-def count_window_numbers(df: DataFrame, seq: OrderedKeys, n: int, pos: str = "_pos") -> DataFrame:
+def count_window_numbers(
+    df: DataFrame, seq: OrderedKeys, n: int, pos: str = "_pos", raw: DataFrame | None = None, copies_id: str | None = None
+) -> DataFrame:
     """Add ``window_no`` (1-based) grouping each key's rows in ``seq`` order by ``n``,
     and the row's position ``pos``."""
-    df = seq.position(df, pos)
+    df = seq.position(df, pos, raw=raw, copies_id=copies_id)
     return df.withColumn("window_no", F.floor((F.col(pos) - 1) / n).cast("long") + 1)
 
 

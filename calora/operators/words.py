@@ -29,4 +29,5 @@ def running_word_count(toks: DataFrame, order: list[str], chunk_col: str, token_
     """
     df = toks.withColumnRenamed(token_col, "word")
     seq = OrderedKeys(["word"], order, F.col(chunk_col))
-    return seq.position(df, "count").drop(CHUNK)
+    # Token occurrences are distinct rows, so chunk totals are plain partial counts.
+    return seq.position(df, "count", raw=df).drop(CHUNK)

@@ -66,10 +66,10 @@ def reduce_state_before(spark: SparkSession, data_dir: str, target_rows: int = D
 
 def retract_changelog(spark: SparkSession, data_dir: str, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """The per-sensor reading count as a retract changelog, one pair of messages per reading."""
-    r = readings(spark, data_dir)
-    seq = arrival_keys(r, target_rows)
-    r = seq.drop_copies(r, "reading_id")
-    counted = seq.position(r, "n").drop(CHUNK)
+    raw = readings(spark, data_dir)
+    seq = arrival_keys(raw, target_rows)
+    r = seq.drop_copies(raw, "reading_id")
+    counted = seq.position(r, "n", raw=raw, copies_id="reading_id").drop(CHUNK)
     return retract_messages(counted, ["sensor_id"], "n")
 
 

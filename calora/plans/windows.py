@@ -55,21 +55,21 @@ def tumble_window_max(spark: SparkSession, data_dir: str, size: str = "15 second
     """Event-time tumbling windows: highest temperature and ts of the last-arrived reading.
     Both aggregates ignore exact copies, so redeliveries need no separate collapse."""
     r = _timed(spark, data_dir, collapse=False)
-    return time_window_agg(r, ["sensor_id"], "event_time", size, aggs=max_and_last("temperature", "ts", ARRIVAL))
+    return time_window_agg(r, ["sensor_id"], "event_time", size, aggs=max_and_last("temperature", "ts", ARRIVAL, df=r))
 
 
 def proctime_window_max(spark: SparkSession, data_dir: str, size: str = "15 seconds") -> DataFrame:
     """Tumbling windows on the arrival clock: highest temperature and ts of the last reading
     (copies change neither)."""
     r = readings(spark, data_dir)
-    return time_window_agg(r, ["sensor_id"], "arrived_at", size, aggs=max_and_last("temperature", "ts", ARRIVAL))
+    return time_window_agg(r, ["sensor_id"], "arrived_at", size, aggs=max_and_last("temperature", "ts", ARRIVAL, df=r))
 
 
 def slide_window_max(spark: SparkSession, data_dir: str, size: str = "15 seconds", slide: str = "5 seconds") -> DataFrame:
     """Event-time sliding windows: highest temperature and ts of the last-arrived reading
     (copies change neither)."""
     r = _timed(spark, data_dir, collapse=False)
-    return time_window_agg(r, ["sensor_id"], "event_time", size, slide, aggs=max_and_last("temperature", "ts", ARRIVAL))
+    return time_window_agg(r, ["sensor_id"], "event_time", size, slide, aggs=max_and_last("temperature", "ts", ARRIVAL, df=r))
 
 
 def _event_time_keys(df: DataFrame, target_rows: int) -> OrderedKeys:
@@ -84,7 +84,7 @@ def session_window_max(spark: SparkSession, data_dir: str, gap: int = 5, target_
     r = seq.drop_copies(raw, "reading_id")
     r = session_starts(r, seq, "ts", gap, raw=raw)
     out = r.groupBy("sensor_id", "session_start").agg(
-        (F.max("ts") + gap).alias("_end"), *max_and_last("temperature", "ts", ARRIVAL)
+        (F.max("ts") + gap).alias("_end"), *max_and_last("temperature", "ts", ARRIVAL, df=r)
     )
     return out.select(
         "sensor_id",
@@ -97,17 +97,17 @@ def session_window_max(spark: SparkSession, data_dir: str, gap: int = 5, target_
 
 def count_window_max(spark: SparkSession, data_dir: str, n: int = 5, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Count windows of ``n`` readings per sensor in arrival order; only complete windows."""
-    r = readings(spark, data_dir)
-    seq = arrival_keys(r, target_rows)
-    r = seq.drop_copies(r, "reading_id")
-    r = count_window_numbers(r, seq, n)
-    last = F.max_by(F.struct("ts", "reading_id"), F.col("_pos"))
+    raw = readings(spark, data_dir)
+    seq = arrival_keys(raw, target_rows)
+    r = seq.drop_copies(raw, "reading_id")
+    r = count_window_numbers(r, seq, n, raw=raw, copies_id="reading_id")
     out = r.groupBy("sensor_id", "window_no").agg(
-        F.count(F.lit(1)).alias("_n"), F.max(usable_value(F.col("temperature"))).alias("max_temperature"), last.alias("_last")
-    )
-    return out.where(F.col("_n") == n).select(
-        "sensor_id", "window_no", "max_temperature", F.col("_last.ts").alias("last_ts"), F.col("_last.reading_id").alias("last_reading_id")
+        F.count(F.lit(1)).alias("_n"),
+        F.max(usable_value(F.col("temperature"))).alias("max_temperature"),
+        F.max_by("ts", "_pos").alias("last_ts"),
+        F.max_by("reading_id", "_pos").alias("last_reading_id"),
     )
+    return out.where(F.col("_n") == n).select("sensor_id", "window_no", "max_temperature", "last_ts", "last_reading_id")
 
 
 def table_tumble_count_avg(spark: SparkSession, data_dir: str, size: str = "10 seconds") -> DataFrame:

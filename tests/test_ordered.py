@@ -51,7 +51,9 @@ def test_prefix_and_lookback_match_brute_force(spark, rows, width, copies):
     out = seq.prefix(d, {"mn": ("min", F.col("v")), "n": ("sum", F.lit(1))}, raw=None)
     out = seq.prefix(out, {"mx_before": ("max", F.col("v"))}, inclusive=False)
     out = seq.lookback(out, 2, F.col("v"), "prev2")
+    out = seq.position(out, "pos", raw=df, copies_id="rid")
     got = {r.rid: (r.mn, r.mx_before, r.n, list(r.prev2)) for r in out.collect()}
+    assert all(r.pos == r.n for r in out.collect())
     want = _brute(rows)
     assert set(got) == set(want)
     for rid, w in want.items():
