@@ -1,4 +1,4 @@
-"""Event-time expressions: epoch numbers to timestamps, validity range, epoch-aligned buckets."""
+"""Event-time expressions: epoch numbers to timestamps and the valid event-time range."""
 
 from __future__ import annotations
 
@@ -26,13 +26,3 @@ def epoch_to_timestamp(ts: Column, unit: str = "seconds", bounded: bool = True)
     else:
         raise ValueError(f"unknown unit {unit!r}")
     return F.when(ok, out) if bounded else out
-
-
-def bucket_start_seconds(ts: Column, size_s: int, offset_s: int = 0) -> Column:
-    """Start of the epoch-aligned bucket [start, start + size) holding ``ts`` (seconds)."""
-    return ts - F.pmod(ts - F.lit(offset_s), F.lit(size_s))
-
-
-def micros(t: Column) -> Column:
-    """A timestamp as microseconds since the epoch."""
-    return F.unix_micros(t)

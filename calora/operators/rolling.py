@@ -52,8 +52,3 @@ def running_extreme_record(
         *([CHUNK] if CHUNK in out.columns and CHUNK not in df.columns else []),
         *[F.col("_best")[f"_r_{c}"].alias(f"{out_prefix}{c}") for c in record],
     )
-
-
-def last_before(df: DataFrame, seq: OrderedKeys, value: Column, name: str) -> DataFrame:
-    """Add ``name``: ``value`` of the key's previous row in the order (null for the first row)."""
-    return seq.lookback(df, 1, value, "_lb").withColumn(name, F.get(F.col("_lb"), 0)).drop("_lb")

@@ -171,8 +171,10 @@ def whole_group_udaf(agg: UserAggregate):
 
 
 def register_aggregate(spark: SparkSession, name: str, agg: UserAggregate) -> None:
-    """Register ``{name}_acc`` (accumulator per group) and ``{name}_value`` (result of a
-    merged accumulator) for SQL; partial groups are merged by summing accumulators."""
+    """Register the aggregate for SQL: ``{name}`` over whole groups (for small tables),
+    and for large ones ``{name}_acc`` (accumulator of a partial group) and
+    ``{name}_value`` (result of merged accumulators, which are summed)."""
+    spark.udf.register(name, whole_group_udaf(agg))
     spark.udf.register(f"{name}_acc", accumulator_udaf(agg))
     spark.udf.register(f"{name}_value", result_udf(agg))
 

@@ -173,11 +173,6 @@ def rolling_text_files(spark: SparkSession, data_dir: str, max_records_per_file:
     return distinct_readings(spark, data_dir).select("reading_id", line.alias("line"))
 
 
-def written_text_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines committed by the rolling text sink of a run folder."""
-    return spark.read.text(f"{folder}/files")
-
-
 def topic_values_text(spark: SparkSession, data_dir: str, group: str = "calora", slices: int = SLICES, stop_after: int = STOP_AFTER) -> DataFrame:
     """Record values of both topics with their positions, consumed once per record across a restart."""
     cols = [F.col(c) for c in (*POSITION, "msg_key")] + [F.col("payload").alias("value"), F.col("append_time")]
