@@ -44,6 +44,20 @@ def validate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_readings(spark, data_dir).select(*READING_COLUMNS, validity_reason().alias("reason"))
 
 
+QUALITY_REASONS = ("sensor_id", "ts_null", "ts_range", "temperature_null", "temperature_nan")
+
+
+def sensor_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data quality per sensor id (exact text): distinct readings, how many are valid,
+    and how many fail on each validation rule (first failing rule counts). A grouped
+    aggregate combined before its shuffle, so a hot sensor costs one row per task."""
+    judged = validate_readings(spark, data_dir)
+    reason = F.col("reason")
+    counts = [F.count(F.lit(1)).alias("readings"), F.count(F.when(reason.isNull(), 1)).alias("valid")]
+    counts += [F.count(F.when(reason == r, 1)).alias("bad_id" if r == "sensor_id" else r) for r in QUALITY_REASONS]
+    return judged.groupBy("sensor_id").agg(*counts)
+
+
 def chained_threshold_filters(spark: SparkSession, data_dir: str, thresholds: tuple[int, ...] = (20, 30, 35)) -> DataFrame:
     """Readings hotter than 20, then 30, then 35 degrees through chained user filters,
     one row per stage and kept reading. Each filter's native condition is chained, so
@@ -143,3 +157,13 @@ EVENT_TIME_TABLE_SQL = f"""
 SELECT reading_id, sensor_id, temperature,
        CASE WHEN ts >= {VALID_FROM} AND ts < {VALID_UNTIL} THEN to_timestamp(ts) END AS event_time FROM {_D}
 """
+SENSOR_QUALITY_REPORT_SQL = f"""
+WITH v AS ({VALIDATE_READINGS_SQL})
+SELECT sensor_id, count(*) AS readings, count(*) FILTER (WHERE reason IS NULL) AS valid,
+       count(*) FILTER (WHERE reason = 'sensor_id') AS bad_id,
+       count(*) FILTER (WHERE reason = 'ts_null') AS ts_null,
+       count(*) FILTER (WHERE reason = 'ts_range') AS ts_range,
+       count(*) FILTER (WHERE reason = 'temperature_null') AS temperature_null,
+       count(*) FILTER (WHERE reason = 'temperature_nan') AS temperature_nan
+FROM v GROUP BY sensor_id
+"""

@@ -237,6 +237,19 @@ def stream_word_count_stream(spark: SparkSession, data_dir: str, slices: int = S
     return spark.read.schema(out_schema).parquet(f"{folder}/out")
 
 
+def retract_changelog_stream(spark: SparkSession, data_dir: str, slices: int = SLICES, stop_after: int = STOP_AFTER) -> DataFrame:
+    """The per-sensor count as a retract changelog delivered by a stream of the readings
+    in arrival order, stopped and restarted once from its checkpoint."""
+    folder = run_folder(spark, "retract_changelog")
+
+    def build(stream: DataFrame) -> DataStreamWriter:
+        changes = jobs.retract_changelog_stream(jobs.distinct_readings(stream), "sensor_id", ARRIVAL)
+        return changes.writeStream.format("parquet").option("path", f"{folder}/out")
+
+    replay_with_restart(spark, readings(spark, data_dir), "arrived_at", READINGS_SCHEMA, folder, build, f"{folder}/checkpoint", slices, stop_after)
+    return spark.read.schema("sensor_id string, seq long, is_add boolean, count long").parquet(f"{folder}/out")
+
+
 def keyed_fold_udf(spark: SparkSession, data_dir: str, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """A user-written reduce (lowest temperature, greatest ts) over each sensor's usable
     readings in arrival order; one row per reading with the accumulator after it."""

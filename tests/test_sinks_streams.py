@@ -162,3 +162,10 @@ def test_stream_word_count_stream_equals_batch(spark, small_dir):
 
     got = spark_rows(streams.stream_word_count_stream(spark, small_dir, slices=3, stop_after=1))
     assert_same_rows(got, spark_rows(words.stream_word_count(spark, small_dir)))
+
+
+def test_retract_changelog_stream_equals_batch(spark, small_dir):
+    from calora.plans import rolling
+
+    got = spark_rows(streams.retract_changelog_stream(spark, small_dir, slices=3, stop_after=2))
+    assert_same_rows(got, spark_rows(rolling.retract_changelog(spark, small_dir)))
