@@ -250,6 +250,34 @@ def retract_changelog_stream(spark: SparkSession, data_dir: str, slices: int = S
     return spark.read.schema("sensor_id string, seq long, is_add boolean, count long").parquet(f"{folder}/out")
 
 
+def rise_alert_stream(
+    spark: SparkSession, data_dir: str, delay: str = "2 hours", slices: int = SLICES, stop_after: int = STOP_AFTER
+) -> DataFrame:
+    """The event-time rise alert delivered by a stream of the readings in arrival order,
+    stopped and restarted once; when the bounded input ends, the timers still armed
+    in the checkpointed state fire. ``delay`` is the watermark delay: readings later
+    than it are dropped as late, and a silent sensor's timer fires once the watermark
+    passes it."""
+    from calora.functions.time import valid_seconds as _valid
+
+    folder = run_folder(spark, "rise_alert")
+
+    def build(stream: DataFrame) -> DataStreamWriter:
+        timed = (
+            stream.where(usable_temperature() & _valid(F.col("ts")))
+            .withColumn("event_time", F.timestamp_seconds("ts"))
+            .withWatermark("event_time", delay)
+            .dropDuplicatesWithinWatermark(["reading_id"])
+        )
+        alerts = jobs.rise_alerts_stream(timed, "sensor_id", "temperature", "ts", "reading_id", ARRIVAL, 10)
+        return alerts.writeStream.format("parquet").option("path", f"{folder}/out")
+
+    replay_with_restart(spark, readings(spark, data_dir), "arrived_at", READINGS_SCHEMA, folder, build, f"{folder}/checkpoint", slices, stop_after)
+    fired = spark.read.schema("armed_by long, sensor_id string, fire long").parquet(f"{folder}/out")
+    pending = jobs.armed_timers(spark, f"{folder}/checkpoint", "sensor_id")
+    return fired.unionByName(pending).select("armed_by", "sensor_id", F.timestamp_seconds("fire").alias("fire_time"))
+
+
 def keyed_fold_udf(spark: SparkSession, data_dir: str, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """A user-written reduce (lowest temperature, greatest ts) over each sensor's usable
     readings in arrival order; one row per reading with the accumulator after it."""

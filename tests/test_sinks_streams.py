@@ -169,3 +169,8 @@ def test_retract_changelog_stream_equals_batch(spark, small_dir):
 
     got = spark_rows(streams.retract_changelog_stream(spark, small_dir, slices=3, stop_after=2))
     assert_same_rows(got, spark_rows(rolling.retract_changelog(spark, small_dir)))
+
+
+def test_rise_alert_stream_with_end_flush_equals_batch(spark, small_dir):
+    got = spark_rows(streams.rise_alert_stream(spark, small_dir, delay="1 day", slices=3, stop_after=1))
+    assert_same_rows(got, spark_rows(state.rise_alert(spark, small_dir)))
