@@ -278,6 +278,31 @@ def rise_alert_stream(
     return fired.unionByName(pending).select("armed_by", "sensor_id", F.timestamp_seconds("fire").alias("fire_time"))
 
 
+def event_timers_stream(
+    spark: SparkSession, data_dir: str, delay: str = "2 hours", slices: int = SLICES, stop_after: int = STOP_AFTER
+) -> DataFrame:
+    """Event-time timers 60 s after each reading, fired by a stream's watermark; when
+    the bounded input ends the timers still pending in the checkpointed state fire."""
+    from calora.functions.time import valid_seconds as _valid
+
+    folder = run_folder(spark, "event_timers")
+
+    def build(stream: DataFrame) -> DataStreamWriter:
+        timed = (
+            stream.where(_valid(F.col("ts")))
+            .withColumn("event_time", F.timestamp_seconds("ts"))
+            .withWatermark("event_time", delay)
+            .dropDuplicatesWithinWatermark(["reading_id"])
+        )
+        return jobs.event_timers_stream(timed, "sensor_id", "ts", 60).writeStream.format("parquet").option("path", f"{folder}/out")
+
+    replay_with_restart(spark, readings(spark, data_dir), "arrived_at", READINGS_SCHEMA, folder, build, f"{folder}/checkpoint", slices, stop_after)
+    fired = spark.read.schema("sensor_id string, fire long, registrations long").parquet(f"{folder}/out")
+    pending = jobs.pending_timers(spark, f"{folder}/checkpoint", "sensor_id")
+    out = fired.unionByName(pending)
+    return out.select("sensor_id", F.timestamp_seconds("fire").alias("fire_time"), F.col("registrations").alias("readings"))
+
+
 def keyed_fold_udf(spark: SparkSession, data_dir: str, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """A user-written reduce (lowest temperature, greatest ts) over each sensor's usable
     readings in arrival order; one row per reading with the accumulator after it."""

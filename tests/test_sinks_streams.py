@@ -174,3 +174,21 @@ def test_retract_changelog_stream_equals_batch(spark, small_dir):
 def test_rise_alert_stream_with_end_flush_equals_batch(spark, small_dir):
     got = spark_rows(streams.rise_alert_stream(spark, small_dir, delay="1 day", slices=3, stop_after=1))
     assert_same_rows(got, spark_rows(state.rise_alert(spark, small_dir)))
+
+
+@pytest.mark.parametrize("delay", ["1 day", "30 seconds"])
+def test_event_timers_stream_fire_each_timer_once(spark, small_dir, delay):
+    got = spark_rows(streams.event_timers_stream(spark, small_dir, delay=delay, slices=3, stop_after=1))
+    want = spark_rows(state.event_timers(spark, small_dir))
+    if delay == "1 day":
+        assert_same_rows(got, want)
+    else:
+        # A short delay drops readings later than it; every timer still fires at most once.
+        keys = [(r[0], r[1]) for r in got]
+        assert len(keys) == len(set(keys)) and set(keys) <= {(r[0], r[1]) for r in want}
+
+
+def test_rise_alert_stream_short_delay_fires_each_alert_once(spark, small_dir):
+    got = spark_rows(streams.rise_alert_stream(spark, small_dir, delay="20 seconds", slices=3, stop_after=1))
+    armers = [r[0] for r in got]
+    assert len(armers) == len(set(armers))
