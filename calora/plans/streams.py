@@ -303,6 +303,24 @@ def event_timers_stream(
     return out.select("sensor_id", F.timestamp_seconds("fire").alias("fire_time"), F.col("registrations").alias("readings"))
 
 
+def rise_alert_arrival_clock_stream(
+    spark: SparkSession, data_dir: str, delay: str = "2 hours", slices: int = SLICES, stop_after: int = STOP_AFTER
+) -> DataFrame:
+    """The arrival-clock rise alert delivered by a stream, stopped and restarted once;
+    timers still armed when the bounded input ends fire from the checkpointed state."""
+    folder = run_folder(spark, "rise_alert_arrival")
+
+    def build(stream: DataFrame) -> DataStreamWriter:
+        rows = stream.where(usable_temperature()).withWatermark("arrived_at", delay).dropDuplicatesWithinWatermark(["reading_id"])
+        alerts = jobs.rise_alerts_arrival_stream(rows, "sensor_id", "temperature", "arrived_at", "reading_id", ARRIVAL, 10)
+        return alerts.writeStream.format("parquet").option("path", f"{folder}/out")
+
+    replay_with_restart(spark, readings(spark, data_dir), "arrived_at", READINGS_SCHEMA, folder, build, f"{folder}/checkpoint", slices, stop_after)
+    fired = spark.read.schema("armed_by long, sensor_id string, fire long").parquet(f"{folder}/out")
+    pending = jobs.armed_timers(spark, f"{folder}/checkpoint", "sensor_id")
+    return fired.unionByName(pending).select("armed_by", "sensor_id", F.timestamp_micros("fire").alias("fire_time"))
+
+
 def keyed_fold_udf(spark: SparkSession, data_dir: str, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """A user-written reduce (lowest temperature, greatest ts) over each sensor's usable
     readings in arrival order; one row per reading with the accumulator after it."""

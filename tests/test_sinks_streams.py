@@ -192,3 +192,8 @@ def test_rise_alert_stream_short_delay_fires_each_alert_once(spark, small_dir):
     got = spark_rows(streams.rise_alert_stream(spark, small_dir, delay="20 seconds", slices=3, stop_after=1))
     armers = [r[0] for r in got]
     assert len(armers) == len(set(armers))
+
+
+def test_rise_alert_arrival_clock_stream_equals_batch(spark, small_dir):
+    got = spark_rows(streams.rise_alert_arrival_clock_stream(spark, small_dir, delay="1 day", slices=3, stop_after=1))
+    assert_same_rows(got, spark_rows(state.rise_alert_arrival_clock(spark, small_dir)))
