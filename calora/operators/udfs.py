@@ -201,6 +201,43 @@ class TopTwo:
         return [(x, i + 1) for i, x in enumerate(acc)]
 
 
+def _fold_sorted_groups(agg, group_cols: list[str], value: str, emit_ranked: bool, keys: list[str]):
+    """A ``mapInPandas`` function over rows sorted by ``group_cols``: accumulates each
+    group's values batch by batch (never holding the group) and emits the
+    aggregate's rows when the group ends."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, acc, out = None, None, []
+
+        def flush():
+            if current is not None:
+                for row in agg.emit(acc):
+                    out.append((*current[: len(keys)], *(row if emit_ranked else row[:1])))
+
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            gkeys = list(zip(*[pdf[c] for c in group_cols]))
+            vals = pdf[value]
+            start = 0
+            for i in range(1, len(gkeys) + 1):
+                if i == len(gkeys) or gkeys[i] != gkeys[start]:
+                    g = gkeys[start]
+                    if g != current:
+                        flush()
+                        current, acc = g, agg.create()
+                    acc = agg.accumulate(acc, vals.iloc[start:i])
+                    start = i
+            if out:
+                yield pd.DataFrame(out)
+                out.clear()
+        flush()
+        if out:
+            yield pd.DataFrame(out)
+
+    return run
+
+
 def table_aggregate_per_key(
     df: DataFrame,
     keys: list[str],
@@ -210,41 +247,34 @@ def table_aggregate_per_key(
     buckets: int = 8,
 ) -> DataFrame:
     """Run a re-accumulable user table aggregate per key in three bounded steps:
-    per Arrow batch, per (key, value-hash bucket), per key. ``out_fields`` names
-    and types the emitted columns, for example ``[("temp", "double"), ("rank", "int")]``."""
+    per Arrow batch, per (key, value-hash bucket), per key. The last two stream over
+    partitions sorted by their group, so no group is held in memory as a whole.
+    ``out_fields`` names and types the emitted columns, for example
+    ``[("temp", "double"), ("rank", "int")]``."""
     key_fields = [df.schema[k] for k in keys]
     key_ddl = [f"`{f.name}` {f.dataType.simpleString()}" for f in key_fields]
     value_type = df.schema[value].dataType.simpleString()
     partial_schema = ", ".join([*key_ddl, f"`{value}` {value_type}"])
-
-    def reaccumulate(pdf: pd.DataFrame) -> pd.DataFrame:
-        rows = []
-        for k, g in pdf.groupby(keys, sort=False, dropna=False):
-            kt = k if isinstance(k, tuple) else (k,)
-            for out in agg.emit(agg.accumulate(agg.create(), g[value])):
-                rows.append((*kt, out[0]))
-        return pd.DataFrame(rows, columns=[*keys, value])
+    out_schema = ", ".join([*key_ddl, *[f"`{n}` {t}" for n, t in out_fields]])
 
     def per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            yield reaccumulate(pdf)
-
-    def final(pdf: pd.DataFrame) -> pd.DataFrame:
-        rows = []
-        for k, g in pdf.groupby(keys, sort=False, dropna=False):
-            kt = k if isinstance(k, tuple) else (k,)
-            for out in agg.emit(agg.accumulate(agg.create(), g[value])):
-                rows.append((*kt, *out))
-        return pd.DataFrame(rows, columns=[*keys, *[n for n, _ in out_fields]])
+            rows = []
+            for k, g in pdf.groupby(keys, sort=False, dropna=False):
+                kt = k if isinstance(k, tuple) else (k,)
+                rows.extend((*kt, out[0]) for out in agg.emit(agg.accumulate(agg.create(), g[value])))
+            yield pd.DataFrame(rows, columns=[*keys, value])
 
-    out_schema = ", ".join([*key_ddl, *[f"`{n}` {t}" for n, t in out_fields]])
     step1 = df.select(*keys, value).mapInPandas(per_batch, partial_schema)
+    bucketed = step1.withColumn("_b", F.pmod(F.xxhash64(*keys, F.col(value)), F.lit(buckets)))
     step2 = (
-        step1.withColumn("_b", F.pmod(F.xxhash64(*keys, F.col(value)), F.lit(buckets)))
-        .groupBy(*keys, "_b")
-        .applyInPandas(lambda p: reaccumulate(p.drop(columns=["_b"])), partial_schema)
+        bucketed.repartition(*keys, "_b")
+        .sortWithinPartitions(*keys, "_b")
+        .mapInPandas(_fold_sorted_groups(agg, [*keys, "_b"], value, False, keys), partial_schema)
+    )
+    return step2.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(
+        _fold_sorted_groups(agg, keys, value, True, keys), out_schema
     )
-    return step2.groupBy(*keys).applyInPandas(final, out_schema)
 
 
 # -- row functions ------------------------------------------------------------------
