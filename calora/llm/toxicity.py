@@ -55,6 +55,12 @@ def kernel(words: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
     return total
 
 
+def likeness(words: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
+    """The kernel as a share of each landmark's own value, at most 1, so that long words don't add up."""
+    own = np.array([kernel(x[None], x[None])[0, 0] for x in landmarks], np.float32)
+    return np.minimum(kernel(words, landmarks) / np.maximum(own, 1e-6), 1)
+
+
 @dataclass
 class Model:
     landmarks: np.ndarray
@@ -74,7 +80,7 @@ class Model:
             shared = np.maximum(shared, sum((table == c).any(1).astype(np.int8) * k for c, k in Counter(landmark[landmark > 0].tolist()).items()))
         at = np.flatnonzero(shared >= ORDER)  # all others share no sequence with any landmark
         for part in np.array_split(at, len(at) // 1024 + 1):
-            out[part] += np.minimum(kernel(table[part], self.landmarks), 2) @ self.weights
+            out[part] += likeness(table[part], self.landmarks) @ self.weights
         return out
 
     def score(self, worst: np.ndarray) -> np.ndarray:
@@ -111,13 +117,13 @@ def worst_margins(model: Model, texts: pa.Array) -> np.ndarray:
 
 
 def _telling(texts: list[set[str]], toxic: np.ndarray, most: int) -> list[str]:
-    """Strings of 4 to 7 letters that toxic texts hold far more often than chance allows and clean ones hardly ever."""
+    """Strings of 4 or 5 letters that toxic texts hold far more often than chance allows and clean ones hardly ever."""
     held: defaultdict[str, set[int]] = defaultdict(set)
     clean: Counter = Counter()
     for words in (w for w, bad in zip(texts, toxic) if not bad):
-        clean.update({w[a : a + n] for w in words for n in range(4, 8) for a in range(len(w) - n + 1)})
+        clean.update({w[a : a + n] for w in words for n in (4, 5) for a in range(len(w) - n + 1)})
     for k in np.flatnonzero(toxic).tolist():
-        for gram in {w[a : a + n] for w in texts[k] for n in range(4, 8) for a in range(len(w) - n + 1)}:
+        for gram in {w[a : a + n] for w in texts[k] for n in (4, 5) for a in range(len(w) - n + 1)}:
             held[gram].add(k)
     rate, good = max(1e-3, toxic.mean()), max(1, int((~toxic).sum()))
     left = {g: x for g, x in held.items() if len(x) * -np.log10(rate) >= 4 and clean[g] <= 0.02 * len(x) * good / max(1, toxic.sum())}
@@ -145,28 +151,34 @@ def train(texts: list[str], toxic: np.ndarray, most: int = 40) -> Model:
     landmarks = codes(strings)[:, :7]
     bad = sorted({w[:WIDTH] for x, y in zip(words, toxic) if y for w in x if any(s in w[:WIDTH] for s in strings)})
     good = sorted({w[:WIDTH] for x, y in zip(words, toxic) if not y for w in x})
-    gram = kernel(np.pad(landmarks, ((0, 0), (0, WIDTH - 7))), landmarks).astype(np.float64)
+    gram = likeness(landmarks, landmarks).astype(np.float64)
     value, vector = np.linalg.eigh((gram + gram.T) / 2 + 1e-3 * np.eye(len(gram)))
     root = vector @ np.diag(np.maximum(value, 1e-3) ** -0.5) @ vector.T  # maps kernel values to the landmarks' own space
-    features = lambda some: np.minimum(np.concatenate([kernel(codes(some[a : a + 1024]), landmarks) for a in range(0, len(some), 1024)]), 2) @ root
+    features = lambda some: np.concatenate([likeness(codes(some[a : a + 1024]), landmarks) for a in range(0, len(some), 1024)]) @ root
     positive, hard = features(bad), good[:: max(1, len(good) // 4000)]
     model = None
     for _ in range(3):
         table = np.concatenate([positive, features(hard)])
         side = np.concatenate([np.ones(len(bad)), -np.ones(len(hard))])
         cost = np.where(side > 0, 0.5 / len(bad), 0.5 / len(hard))
-        w, b = np.zeros(table.shape[1]), 0.0
-        rate = 1 / (2 * (cost[:, None] * table**2).sum() + 2)
-        for _ in range(1500):  # squared hinge loss, plain gradient steps
-            slack = np.maximum(0, 1 - side * (table @ w + b)) * cost * side
-            w, b = w - rate * (1e-4 * w - 2 * slack @ table), b + rate * 2 * slack.sum()
+        table = np.column_stack([table, np.ones(len(table))])
+        w, ridge = np.zeros(table.shape[1]), 1e-4 * np.eye(table.shape[1])
+        for _ in range(30):  # squared hinge loss: least squares over the rows within the margin, until they stay the same
+            near = side * (table @ w) < 1
+            own = table[near] * cost[near, None]
+            w = np.linalg.solve(own.T @ table[near] + ridge, own.T @ side[near])
+        w, b = w[:-1], w[-1]
         model = Model(landmarks, (root @ w).astype(np.float32), float(b))
         margin = model.margins(good)
         hard = sorted({*hard, *(good[k] for k in np.argsort(-margin)[:2000])})
     worst = np.concatenate([worst_margins(model, pa.array(texts[a : a + 500])) for a in range(0, len(texts), 500)])
-    held = np.array([any(s in w for w in x for s in strings) for x in words])
-    cut = (np.quantile(worst[~held], 0.999) + np.quantile(worst[held], 0.05)) / 2
-    model.slope = float(4 / max(0.05, np.quantile(worst[held], 0.5) - cut))
+    order = np.argsort(-worst, kind="stable")
+    gain = np.cumsum(np.where(toxic[order], 1, -2))  # a clean document lost costs as much as two toxic ones missed
+    gain[:-1][worst[order][:-1] == worst[order][1:]] = -len(worst)
+    best = int(np.argmax(gain))
+    below = worst[order[best + 1]] if best + 1 < len(order) else worst[order[best]] - 1
+    cut = float(worst[order[best]] + below) / 2
+    model.slope = 8.0
     model.shift = float(np.log(0.7 / 0.3) - model.slope * cut)
     return model
 
@@ -176,7 +188,7 @@ def learnable() -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 3 != 1
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample: int = 2500) -> Model:
+def fit(docs: DataFrame, labels: DataFrame, sample: int = 1000) -> Model:
     """A model of at most ``sample`` toxic and twice as many clean documents, drawn by a hash of their ids from all that may be learned from."""
     ranked = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & learnable()).select("doc_id", (F.col("toxic") == 1).alias("is_toxic")).distinct()
     draw = lambda bad, n: ranked.where(F.col("is_toxic") == bad).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
