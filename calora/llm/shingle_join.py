@@ -34,7 +34,7 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     for _, words, at in word_hashes(texts, SPACED):
         runs = run_hashes(words, size)
         for a, b in zip(at[:-1].tolist(), at[1:].tolist()):
-            yield np.unique(runs[a : b - size + 1]) if b - a >= size else run_hashes(words[a:b], b - a)[:1]
+            yield np.unique(runs[a : b - size + 1]) if b - a >= size else run_hashes(words[a:b], b - a)[: b - a]
 
 
 def node_of(tokens: np.ndarray) -> int:
