@@ -128,8 +128,11 @@ def window_stats_upsert(spark: SparkSession, data_dir: str, slices: int = SLICES
 def reading_append_table(spark: SparkSession, data_dir: str, table: str = "reading_log", slices: int = SLICES, stop_after: int = STOP_AFTER) -> DataFrame:
     """Append every distinct reading with its processing time (its arrival time) to a
     table declared by DDL; each batch overwrites only its own partition, so a
-    replayed batch adds nothing twice."""
+    replayed batch adds nothing twice. A table that is already there keeps its rows,
+    gets the new ones behind its last batch and stays; one made here goes again."""
     folder = run_folder(spark, "reading_append_table")
+    existed = spark.catalog.tableExists(table)
+    first = spark.table(table).agg(F.coalesce(F.max("batch_id") + 1, F.lit(0))).first()[0] if existed else 0
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} (reading_id BIGINT, id STRING, ts BIGINT, temp DOUBLE, pt TIMESTAMP, batch_id BIGINT) "
         f"USING parquet PARTITIONED BY (batch_id) LOCATION '{folder}/table'"
@@ -137,13 +140,14 @@ def reading_append_table(spark: SparkSession, data_dir: str, table: str = "readi
     cols = [F.col("reading_id"), F.col("sensor_id").alias("id"), F.col("ts"), F.col("temperature").alias("temp"), F.col("arrived_at").alias("pt")]
 
     def build(stream: DataFrame) -> DataStreamWriter:
-        return jobs.append_sql_table(jobs.distinct_readings(stream), table, cols)
+        return jobs.append_sql_table(jobs.distinct_readings(stream), table, cols, first)
 
     try:
         replay_with_restart(spark, readings(spark, data_dir), "arrived_at", READINGS_SCHEMA, folder, build, f"{folder}/checkpoint", slices, stop_after)
-        out = spark.read.parquet(f"{folder}/table").select("reading_id", "id", "ts", "temp", "pt")
+        out = (spark.table(table) if existed else spark.read.parquet(f"{folder}/table")).select("reading_id", "id", "ts", "temp", "pt")
     finally:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        if not existed:
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
     return out
 
 

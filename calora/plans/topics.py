@@ -33,13 +33,9 @@ def parse_records(records: DataFrame, strict: bool = False) -> DataFrame:
     """
     out = parse_payload(records.select(*POSITION, "payload")).drop("payload")
     if strict:
-        out = out.withColumn(
-            "error",
-            F.when(
-                F.col("error").isNotNull(),
-                F.raise_error(F.concat(F.lit("malformed payload ("), F.col("error"), F.lit(") at "), F.concat_ws("/", *POSITION))),
-            ),
-        )
+        # In a filter, so that the test runs whichever columns are read.
+        failure = F.raise_error(F.concat(F.lit("malformed payload ("), F.col("error"), F.lit(") at "), F.concat_ws("/", *POSITION)))
+        out = out.where(F.when(F.col("error").isNotNull(), failure.cast("boolean")).otherwise(True))
     return out
 
 
@@ -75,7 +71,8 @@ def ingest_parse(records: DataFrame) -> DataFrame:
         .when((secs < VALID_FROM) | (secs >= VALID_UNTIL), F.lit("ts_range"))
         .when(F.isnan(t) | (F.abs(t) == F.lit(float("inf"))), F.lit("temperature"))
     )
-    micros = (secs * F.lit(1_000_000)).cast("long")
+    # Seconds of any length can come; only those in range fit a timestamp.
+    micros = F.when((secs >= VALID_FROM) & (secs < VALID_UNTIL), (secs * F.lit(1_000_000)).cast("long"))
     return df.withColumn("event_time", F.timestamp_micros(micros)).withColumn("reason", reason).drop("seconds", "error")
 
 
