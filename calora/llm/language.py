@@ -76,7 +76,9 @@ def identify(docs: DataFrame, known: DataFrame, sample: int = 4000, clusters: in
     known = known.where("text is not null and lang is not null")
     total = document_frequencies(known)
     weight = np.log((1 + total[-1]) / (1 + total[:-1])).astype(np.float32) + 1
-    rows = known.select("text", "lang").orderBy(F.xxhash64("text"), "text", "lang").limit(sample).toArrow()
+    share = int(min(1.0, 2 * sample / max(1, int(total[-1]))) * 1_000_000)  # so that one task never ranks more than about twice the sample
+    drawn = known.select("text", "lang").where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1_000_000)) < share)
+    rows = drawn.orderBy(F.xxhash64("text"), "text", "lang").limit(sample).toArrow()
     names, centres = [], [np.empty((0, WIDTH), np.float32)]
     for lang in sorted(set(rows["lang"].to_pylist())):
         own = rows.filter(pc.equal(rows["lang"], lang))["text"].combine_chunks()
