@@ -97,7 +97,7 @@ def closest(queries: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int) -> I
             yield near[order], exact[order]
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, trees: int = 2, depth: int = 6, share: float = 0.45, sample: int = 50_000, block: int = 65_536) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, trees: int = 2, depth: int = 6, share: float = 0.5, sample: int = 50_000, block: int = 65_536) -> DataFrame:
     """The ``k`` nearest of ``vectors`` for each of ``queries``, both (id, vector): query_id, rank from 1, id, distance.
 
     Each query searches ``share`` of the forest's leaves, whatever the size of the table. The planes come from about
