@@ -73,7 +73,10 @@ def shingle_frequencies(docs: DataFrame, size: int) -> np.ndarray:
     merged = np.zeros(COUNTERS, np.int64)
     for row in rows.groupBy("part").applyInArrow(merge, "part int, counts binary").toLocalIterator():
         merged[row.part : row.part + _PART] = np.frombuffer(row.counts, np.int64)
-    return np.minimum(merged * 256 // max(256, int(merged.mean())), 65535).astype(np.uint16)
+    mean = max(256, int(merged.mean()))
+    merged *= 256  # in place, as the counters take much of the driver's memory
+    merged //= mean
+    return np.minimum(merged, 65535, out=merged).astype(np.uint16)
 
 
 def _orders(tokens: np.ndarray, frequency: np.ndarray, orders: int) -> list[np.ndarray]:
