@@ -23,7 +23,8 @@ def mixed(x: np.ndarray, seed: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE = mixed(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
+#: A code for each byte, for hashes of spans.
+BYTES = mixed(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
 _powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
 
 
@@ -50,7 +51,7 @@ def span_hash(prefix: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts and each text's first place in them, with the end; null counts as empty."""
-    texts = texts.cast(pa.large_string()).fill_null("")
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = texts.buffers()
     at = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
     return (np.frombuffer(data, np.uint8)[at[0] : at[-1]] if data else np.empty(0, np.uint8)), at - at[0]
@@ -71,7 +72,7 @@ def byte_classes(separators: str) -> tuple[np.ndarray, np.ndarray]:
     inside[[ord(c) for c in separators]] = False
     lower = np.arange(256)
     lower[65:91] += 32
-    return inside, _BYTE[lower]
+    return inside, BYTES[lower]
 
 
 SPACED = byte_classes(" \t\n\x0b\f\r")

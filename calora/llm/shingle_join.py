@@ -19,14 +19,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from calora.llm.arrays import SPACED, mixed, run_hashes, word_hashes
+from calora.llm.bitmaps import HashFilter
 from calora.llm.components import connected_components
 from calora.llm.storage import cut, stored
 
-#: Counters of the corpus sketch that the orders go by, and of the filter that picks documents to compare.
+#: Counters of the corpus sketch that the orders go by.
 COUNTERS = 1 << 23
-FILTER_BITS = 1 << 26
 _PART = 1 << 17
-_BITS_A_BUCKET = 32768
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -112,19 +111,14 @@ def _profiles(docs: DataFrame, size: int, percent: int, orders: int) -> DataFram
 
 def _sets_of(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
     """The whole sets of ``nodes``. A bitmap of fixed size spares most other documents; what it lets through is joined away."""
-    place = F.pmod("node", F.lit(FILTER_BITS))
-    bitmap = np.zeros(FILTER_BITS // 8, np.uint8)
-    for row in nodes.groupBy((F.floor(place / _BITS_A_BUCKET)).alias("bucket")).agg(F.bitmap_construct_agg(place % _BITS_A_BUCKET).alias("bits")).toLocalIterator():
-        bitmap[row.bucket * _BITS_A_BUCKET // 8 :][: len(row.bits)] = np.frombuffer(row.bits, np.uint8)
-    wanted = docs.sparkSession.sparkContext.broadcast(bitmap)
+    wanted = HashFilter(nodes)
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: dict[int, np.ndarray] = {}
             for tokens in shingle_sets(batch.column(0), size):
                 node = node_of(tokens)
-                bit = node % FILTER_BITS
-                if wanted.value[bit >> 3] >> (bit & 7) & 1:
+                if wanted.may_hold(np.array([node]))[0]:
                     found[node] = tokens.view(np.int64)
             yield pa.RecordBatch.from_pydict({"node": pa.array(list(found), pa.int64()), "tokens": pa.array(list(found.values()), pa.list_(pa.int64()))})
 
