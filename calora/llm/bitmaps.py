@@ -16,7 +16,7 @@ class HashFilter:
         place = F.pmod(hashes.columns[0], F.lit(FILTER_BITS))
         bitmap = np.zeros(FILTER_BITS // 8, np.uint8)
         rows = hashes.groupBy(F.floor(place / _BITS_A_BUCKET).alias("bucket")).agg(F.bitmap_construct_agg(place % _BITS_A_BUCKET).alias("bits"))
-        for row in rows.toLocalIterator():
+        for row in rows.collect():  # 8 MB at most
             bitmap[row.bucket * _BITS_A_BUCKET // 8 :][: len(row.bits)] = np.frombuffer(row.bits, np.uint8)
         self._bits = hashes.sparkSession.sparkContext.broadcast(bitmap)
 

@@ -6,7 +6,8 @@ anchor travel together as a piece of text, and anchors that occur once are left
 
 Each task lays pieces of whole groups end to end and takes their Burrows-Wheeler transform. Backward extension, breadth
 first, then yields the common prefixes of neighbouring suffixes by increasing value and stops at ``length``: what is
-left shares a whole passage. A group with too many different pieces for one task is cut anew by longer anchors, at
+left shares a whole passage. Equal pieces are merged and counted before, and a group of nothing but copies of one
+piece needs no transform. A group with too many different pieces for one task is cut anew by longer anchors, at
 last by whole passages, so that no passage, however frequent, makes a task large.
 
 Anchors and pieces go by 64-bit hashes; a chance collision has odds of about n^2 / 2^65 for n different ones.
@@ -62,13 +63,13 @@ def cut_pieces(data: np.ndarray, at: np.ndarray, length: int, anchor: int) -> It
 
 def repeated_starts(text: np.ndarray, length: int) -> np.ndarray:
     """Marks the places of ``text``, taken as a ring, whose next ``length`` bytes start at another place too."""
-    n, places = len(text), np.arange(len(text))
+    n = len(text)
     key = np.zeros(n, np.uint64)
     for k in range(8):
         key = (key << np.uint64(8)) | np.roll(text, -k)
     depth = 8
     while True:  # suffixes sorted by at least ``length`` bytes; their order beyond that doesn't matter
-        suffixes = np.argsort(key, kind="stable")
+        suffixes = np.argsort(key).astype(np.int32)
         ordered = key[suffixes]
         rank = np.empty(n, np.int64)
         rank[suffixes] = np.cumsum(np.concatenate([[0], ordered[1:] != ordered[:-1]]))
@@ -77,9 +78,9 @@ def repeated_starts(text: np.ndarray, length: int) -> np.ndarray:
         key, depth = rank * n + np.roll(rank, -depth), depth * 2
 
     transform = text[suffixes - 1]
-    by_byte = np.argsort(transform, kind="stable")
-    back, before, after = np.empty(n, np.int64), np.full(n, -1), np.full(n, n)
-    back[by_byte] = places
+    by_byte = np.argsort(transform, kind="stable").astype(np.int32)
+    back, before, after = np.empty(n, np.int32), np.full(n, -1, np.int32), np.full(n, n, np.int32)
+    back[by_byte] = np.arange(n)
     same = transform[by_byte[1:]] == transform[by_byte[:-1]]
     before[by_byte[1:][same]], after[by_byte[:-1][same]] = by_byte[:-1][same], by_byte[1:][same]
 
@@ -173,13 +174,14 @@ def repeated_spans(texts: DataFrame, length: int, anchor: int) -> DataFrame:
         distinct = stored(pieces.groupBy("anchor", "piece").agg(F.count("*").alias("copies"), F.first("bytes").alias("bytes")), "distinct-pieces")
         groups = distinct.groupBy("anchor").agg(F.count("*").alias("n"), F.sum("copies").alias("copies")).where("copies > 1")
         large = groups.where(F.col("n") > GROUP_PIECES).select("anchor")
-        small = distinct.join(groups.where(F.col("n") <= GROUP_PIECES).select("anchor"), "anchor", "left_semi")
-        spans = pieces.select("row", "start", "piece").join(_judged(small, length), "piece")
+        small = distinct.join(groups.where(F.col("n") <= GROUP_PIECES).select("anchor", "n"), "anchor")
+        alike = small.where("n = 1").select("piece", F.lit(0).cast("bigint").alias("from"), F.length("bytes").cast("bigint").alias("to"))
+        spans = pieces.select("row", "start", "piece").join(_judged(small.where("n > 1"), length).union(alike), "piece")
         spans = spans.select("row", (F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to"))
         found = found.unionByName(spans) if found else spans
         if anchor == length or large.isEmpty():
             return found
-        anchor += (length - anchor + 1) // 2
+        anchor = length - (length - anchor) // 6
         pieces = _pieces(pieces.join(large, "anchor", "left_semi"), length, anchor)
 
 
