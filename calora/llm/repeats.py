@@ -162,7 +162,8 @@ def _judged(distinct: DataFrame, length: int) -> DataFrame:
         owner = np.searchsorted(begin, start, "right") - 1
         return pa.RecordBatch.from_pydict({"piece": np.array(pieces, np.int64)[owner], "from": start - begin[owner], "to": end - begin[owner]})
 
-    whole = distinct.select("anchor", "piece", "copies", "bytes").repartition("anchor").sortWithinPartitions("anchor")
+    # By a hash of its own: a shuffle by the plain anchor could be merged with a join's, which may split large groups.
+    whole = distinct.select("anchor", "piece", "copies", "bytes").repartition(F.xxhash64("anchor")).sortWithinPartitions("anchor")
     return whole.mapInArrow(judge, "piece bigint, from bigint, to bigint").distinct()
 
 
