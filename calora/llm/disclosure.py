@@ -25,6 +25,11 @@ _WORD = r"\p{L}{3,}+"
 REACH = 48
 
 
+def _lower(text: Column) -> Column:
+    """Lower case with every character in its place; the dotted capital I alone would become two."""
+    return F.lower(F.replace(text, F.lit("\u0130"), F.lit("i")))
+
+
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
@@ -49,9 +54,9 @@ def _valid(kind: str, value: Column) -> Column:
     }[kind]
 
 
-def _spans_of_kind(text: Column, number: int) -> Column:
-    kind = KINDS[number]
-    pairs = F.arrays_zip(F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0)), F.transform(F.split(text, PATTERNS[kind], -1), lambda gap: F.length(gap)))
+def _matches(text: Column, pattern: Column, number: int) -> Column:
+    """Every match of ``pattern`` as a span of the kind ``number``."""
+    pairs = F.arrays_zip(F.regexp_extract_all(text, pattern, F.lit(0)), F.transform(F.split(text, pattern, -1), lambda gap: F.length(gap)))
     none = F.array().cast(_SPAN)
 
     def step(state: Column, pair: Column) -> Column:
@@ -60,8 +65,13 @@ def _spans_of_kind(text: Column, number: int) -> Column:
         span = F.array(F.struct(first.alias("start"), F.lit(number).alias("kind"), last.alias("end"), pair["0"].alias("value"))).cast(_SPAN)
         return F.struct(last.alias("at"), F.when(pair["0"].isNull(), state["out"]).otherwise(F.concat(state["out"], span)).alias("out"))
 
-    every = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("out")), step, lambda state: state["out"])
-    return F.when(text.rlike(_HINTS[kind]), F.filter(every, lambda s: _valid(kind, s["value"]))).otherwise(none)
+    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("out")), step, lambda state: state["out"])
+
+
+def _spans_of_kind(text: Column, number: int) -> Column:
+    kind = KINDS[number]
+    valid = F.filter(_matches(text, F.lit(PATTERNS[kind]), number), lambda s: _valid(kind, s["value"]))
+    return F.when(text.rlike(_HINTS[kind]), valid).otherwise(F.array().cast(_SPAN))
 
 
 def spans_of(text: Column) -> Column:
@@ -73,39 +83,32 @@ def disclosing_terms(spans: DataFrame, docs: DataFrame, support: int, threshold:
     """(value, term): terms near ``value`` in ``support`` different texts or more, in at least ``threshold`` of all texts with the term."""
     near = spans.select(F.col("s.value").alias("value"), F.explode("terms").alias("term"), "text_hash").distinct()
     joint = near.groupBy("value", "term").agg(F.count("*").alias("both")).where(F.col("both") >= support)
-    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))).alias("term"))
+    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(_lower(F.col("text")), F.lit(_WORD), F.lit(0)))).alias("term"))
     return joint.join(words.groupBy("term").agg(F.count("*").alias("alone")), "term").where(F.col("both") >= threshold * F.col("alone")).select("value", "term")
 
 
 def sanitise(docs: DataFrame, support: int = 3, threshold: float = 0.5) -> DataFrame:
     """``docs`` with columns ``base``, ``spans`` and ``clean_text`` in place of any of those names.
 
-    ``base`` are the spans found by pattern, ``spans`` those and the disclosing terms within ``REACH`` characters of
-    them (kind 4). In ``clean_text`` personal data is replaced by its kind in brackets and a term by ``[term]``; of
-    spans that overlap, the first names them all. A null text counts as empty, and stays null in ``clean_text``.
+    ``base`` are the spans found by pattern, ``spans`` those and all places of the terms that disclose one of their
+    values (kind 4), which are learned from what stands within ``REACH`` characters of it. In ``clean_text`` personal
+    data is replaced by its kind in brackets and a term by ``[term]``; of spans that overlap, the first names them all.
+    A null text counts as empty, and stays null in ``clean_text``.
     """
     text = F.coalesce("text", F.lit(""))
     found = docs.drop("base", "spans", "clean_text", "text_hash", "told").withColumn("base", spans_of(text))
     private = found.where(F.size("base") > 0).select("text", F.xxhash64("text").alias("text_hash"), F.explode("base").alias("s"))
 
-    def window(s: Column) -> tuple[Column, Column]:
-        first = F.greatest(s["start"] - REACH, F.lit(0))
-        return first, F.lower(text.substr(first + 1, s["end"] + REACH - first))
-
-    outside = F.regexp_replace(window(F.col("s"))[1], r"\S*[^\p{L}\s.,;:!?]\S*", " ")
+    first = F.greatest(F.col("s.start") - REACH, F.lit(0))
+    around = _lower(F.col("text").substr(first + 1, F.col("s.end") + REACH - first))
+    outside = F.regexp_replace(around, r"\S*[^\p{L}\s.,;:!?]\S*", " ")
     near = private.select("s", "text_hash", F.array_distinct(F.regexp_extract_all(outside, F.lit(_WORD), F.lit(0))).alias("terms"))
     telling = disclosing_terms(near, docs, support, threshold)
     told = private.select("text_hash", F.col("s.value").alias("value")).distinct().join(telling, "value").groupBy("text_hash").agg(F.collect_set("term").alias("told"))
     joined = found.withColumn("text_hash", F.when(F.size("base") > 0, F.xxhash64("text"))).join(told, "text_hash", "left")
 
-    def terms(s: Column) -> Column:
-        first, around = window(s)
-        plain = F.concat(F.lit(" "), F.regexp_replace(around, r"[^\p{L}]", " "), F.lit(" "))
-        place = lambda t: F.instr(plain, F.concat(F.lit(" "), t, F.lit(" ")))
-        at = lambda t: (first + place(t) - 1).cast("int")
-        return F.transform(F.filter("told", lambda t: place(t) > 0), lambda t: F.struct(at(t).alias("start"), F.lit(len(KINDS)).alias("kind"), (at(t) + F.length(t)).cast("int").alias("end"), t.alias("value")))
-
-    spans = F.when(F.col("told").isNull(), F.col("base")).otherwise(F.array_sort(F.array_distinct(F.concat("base", F.flatten(F.transform("base", terms))))))
+    terms = _matches(_lower(text), F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join("told", "|"), F.lit(r")(?!\p{L})")), len(KINDS))
+    spans = F.when(F.col("told").isNull(), F.col("base")).otherwise(F.array_sort(F.concat("base", terms)))
     names = F.array(*[F.lit(f"[{kind}]") for kind in (*KINDS, "term")])
 
     def replace(state: Column, s: Column) -> Column:

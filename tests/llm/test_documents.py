@@ -56,6 +56,14 @@ def test_a_term_that_stands_with_one_value_alone_goes(spark):
     assert found.clean_text == "text 0 by [term] [email] and others"
 
 
+def test_a_disclosing_term_goes_wherever_it_stands_in_the_text(spark):
+    far = "filler and more of it " * 10
+    texts = [f"\u0130 {k} by Zorblatt a@b.example, zorblatt! {far}ZORBLATT zorblatts" for k in range(4)] + [f"filler and more of it by {k}" for k in range(9)]
+    found = disclosure.sanitise(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).where("doc_id = 0").first()
+    assert found.clean_text == f"\u0130 0 by [term] [email], [term]! {far}[term] zorblatts"
+    assert [texts[0][s.start : s.end].lower() for s in found.spans] == ["zorblatt", "a@b.example", "zorblatt", "zorblatt"]
+
+
 def test_packing_round_trip(docs):
     from tokenizers import Tokenizer
 
