@@ -83,7 +83,7 @@ def disclosing_terms(spans: DataFrame, docs: DataFrame, support: int, threshold:
     """(value, term): terms near ``value`` in ``support`` different texts or more, in at least ``threshold`` of all texts with the term."""
     near = spans.select(F.col("s.value").alias("value"), F.explode("terms").alias("term"), "text_hash").distinct()
     joint = near.groupBy("value", "term").agg(F.count("*").alias("both")).where(F.col("both") >= support)
-    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(_lower(F.col("text")), F.lit(_WORD), F.lit(0)))).alias("term"))
+    words = docs.select("text").distinct().select(F.explode(F.array_distinct(F.regexp_extract_all(_lower(F.col("text")), F.lit(_WORD), F.lit(0)))).alias("term"))
     return joint.join(words.groupBy("term").agg(F.count("*").alias("alone")), "term").where(F.col("both") >= threshold * F.col("alone")).select("value", "term")
 
 
@@ -105,7 +105,10 @@ def sanitise(docs: DataFrame, support: int = 3, threshold: float = 0.5) -> DataF
     near = private.select("s", "text_hash", F.array_distinct(F.regexp_extract_all(outside, F.lit(_WORD), F.lit(0))).alias("terms"))
     telling = disclosing_terms(near, docs, support, threshold)
     told = private.select("text_hash", F.col("s.value").alias("value")).distinct().join(telling, "value").groupBy("text_hash").agg(F.collect_set("term").alias("told"))
-    joined = found.withColumn("text_hash", F.when(F.size("base") > 0, F.xxhash64("text"))).join(told, "text_hash", "left")
+    # Only texts with personal data take part in the join; the others, mostly far more, stay where they are.
+    holding = found.where(F.size("base") > 0).withColumn("text_hash", F.xxhash64("text")).join(told, "text_hash", "left").drop("text_hash")
+    others = found.where(F.size("base") == 0).withColumn("base", F.array().cast(_SPAN)).withColumn("told", F.lit(None).cast("array<string>"))
+    joined = holding.unionByName(others)
 
     terms = _matches(_lower(text), F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join("told", "|"), F.lit(r")(?!\p{L})")), len(KINDS))
     spans = F.when(F.col("told").isNull(), F.col("base")).otherwise(F.array_sort(F.concat("base", terms)))
@@ -116,7 +119,7 @@ def sanitise(docs: DataFrame, support: int = 3, threshold: float = 0.5) -> DataF
         return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.concat(state["out"], fresh).alias("out"))
 
     clean = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), replace, lambda state: F.concat(state["out"], text.substr(state["at"] + 1, F.length(text))))
-    return joined.withColumn("spans", spans).withColumn("clean_text", F.when(F.size("spans") > 0, clean).otherwise(F.col("text"))).drop("text_hash", "told")
+    return joined.withColumn("spans", spans).withColumn("clean_text", F.when(F.size("spans") > 0, clean).otherwise(F.col("text"))).drop("told")
 
 
 def private_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,6 +64,12 @@ def test_a_disclosing_term_goes_wherever_it_stands_in_the_text(spark):
     assert [texts[0][s.start : s.end].lower() for s in found.spans] == ["zorblatt", "a@b.example", "zorblatt", "zorblatt"]
 
 
+def test_copies_of_a_text_count_once_for_a_term(spark):
+    texts = [f"text {k} by Zorblatt a@b.example and others" for k in [0] * 50 + [1, 2]] + [f"others and more by {k} text" for k in range(9)]
+    found = disclosure.sanitise(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).where("doc_id = 0").first()
+    assert found.clean_text == "text 0 by [term] [email] and others"
+
+
 def test_packing_round_trip(docs):
     from tokenizers import Tokenizer
 
