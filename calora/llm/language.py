@@ -65,26 +65,36 @@ def centroids(table: np.ndarray, most: int, rounds: int = 10) -> np.ndarray:
     return chosen
 
 
+def draw(known: DataFrame, sample: int) -> DataFrame:
+    """Different texts of every language, by a hash of the text: all, or somewhat more than ``sample``; with that hash as ``place``."""
+    placed = known.select("lang", "text", F.xxhash64("text").alias("place"))
+    sizes = placed.select("lang", "place").distinct().groupBy("lang").agg(F.count("*").alias("size"))
+    enough = sample + 6 * sample**0.5 + 64  # a draw of this mean hardly ever falls short of the sample
+    share = F.pmod("place", F.lit(1 << 40)) / F.lit(float(1 << 40))
+    return placed.join(F.broadcast(sizes), "lang").where(share * F.col("size") < enough).select("lang", "text", "place").distinct()
+
+
 def identify(docs: DataFrame, known: DataFrame, sample: int = 4000, clusters: int = 4, least: float = 0.1) -> DataFrame:
     """``docs`` with last columns lang_pred, score and rejected, in place of any of those names.
 
     ``known`` has text and lang; rows with a null in either teach nothing. Trigram weights come from all of ``known``,
-    centroids from at most ``sample`` rows of it, drawn by a hash of the text. ``score`` is the cosine to the nearest
+    centroids from at most ``sample`` different texts of each language, drawn by a hash of the text. ``score`` is the cosine to the nearest
     centroid; a text whose score is under ``least`` is ``rejected``, though it keeps the nearest language. Null texts
     and texts without a letter are ``und`` with score 0 and rejected, as is every text if nothing is known.
     """
     known = known.where("text is not null and lang is not null")
     total = document_frequencies(known)
     weight = np.log((1 + total[-1]) / (1 + total[:-1])).astype(np.float32) + 1
-    share = int(min(1.0, 2 * sample / max(1, int(total[-1]))) * 1_000_000)  # so that one task never ranks more than about twice the sample
-    drawn = known.select("text", "lang").where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1_000_000)) < share)
-    rows = drawn.orderBy(F.xxhash64("text"), "text", "lang").limit(sample).toArrow()
+
+    def learn(rows: pa.Table) -> pa.Table:
+        own = rows.sort_by([("place", "ascending"), ("text", "ascending")])[:sample]
+        found = centroids(np.concatenate([vectors(c, weight) for c in trigram_counts(own["text"].combine_chunks())]), clusters)
+        return pa.table({"lang": pa.array([own["lang"][0].as_py()] * len(found), pa.string()), "centre": pa.array([c.astype(np.float32).tobytes() for c in found], pa.binary())})
+
     names, centres = [], [np.empty((0, WIDTH), np.float32)]
-    for lang in sorted(set(rows["lang"].to_pylist())):
-        own = rows.filter(pc.equal(rows["lang"], lang))["text"].combine_chunks()
-        found = centroids(np.concatenate([vectors(c, weight) for c in trigram_counts(own)]), clusters)
-        centres.append(found)
-        names += [lang] * len(found)
+    for lang, centre in sorted(map(tuple, draw(known, sample).groupBy("lang").applyInArrow(learn, "lang string, centre binary").collect())):
+        names.append(lang)
+        centres.append(np.frombuffer(centre, np.float32)[None])
     model = docs.sparkSession.sparkContext.broadcast((weight, np.concatenate(centres), np.array(names, object)))
 
     def predict(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
