@@ -2,7 +2,8 @@
 
 The kernel of two strings counts the letter sequences that both hold in order, each gap costing a factor, so an insult
 with inserted characters, other endings or spaces between its letters stays close to the plain one. A document is as
-toxic as its worst word.
+toxic as its worst word, or as the share of its words that begin as words of toxic documents often do: words that
+clean documents hold too, but singly.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from calora.llm.arrays import slices, text_bytes
 
 ORDER, DECAY, WIDTH, STEP = 4, 0.7, 24, 12
+STEMS, FEW = (5, 7), 100  # letters a stem; words added to every text, so that one word in a short text is no large share
 _SPELT = r"(^|\s)\S(\s\S){3,}(\s|$)"
 _SPELT_RUN = re.compile(r"(?<!\S)\S(?:\s\S){3,}(?!\S)")
 
@@ -61,6 +63,9 @@ def likeness(words: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
     return np.minimum(kernel(words, landmarks) / np.maximum(own, 1e-6), 1)
 
 
+_LIMIT = float(np.log(0.7 / 0.3))
+
+
 @dataclass
 class Model:
     landmarks: np.ndarray
@@ -68,6 +73,8 @@ class Model:
     bias: float
     slope: float = 1.0
     shift: float = 0.0
+    stems: tuple[str, ...] = ()
+    most_share: float = np.inf
 
     def margins(self, words: list[str]) -> np.ndarray:
         """The machine's margin for each word of at most ``WIDTH`` characters."""
@@ -83,8 +90,12 @@ class Model:
             out[part] += likeness(table[part], self.landmarks) @ self.weights
         return out
 
-    def score(self, worst: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * worst + self.shift, -30, 30)))
+    def score(self, worst: np.ndarray, share: np.ndarray) -> np.ndarray:
+        """From 0 to 1; 0.7 where the worst word or the share of suspicious words is at its limit."""
+        odds = self.slope * worst + self.shift
+        if self.stems:
+            odds = np.maximum(odds, 4 * (share / self.most_share - 1) + _LIMIT)
+        return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
 def words_of(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -103,7 +114,8 @@ def words_of(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     return names, np.append(word, np.array(more_words, word.dtype)), np.append(text, np.array(more_texts, text.dtype))
 
 
-def worst_margins(model: Model, texts: pa.Array) -> np.ndarray:
+def signals(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The margin of each text's worst word, and its share of suspicious words."""
     names, word, text = words_of(texts)
     margin = np.full(len(names), -np.inf, np.float32)
     long = [k for k, w in enumerate(names) if len(w) > WIDTH]
@@ -113,10 +125,36 @@ def worst_margins(model: Model, texts: pa.Array) -> np.ndarray:
         np.maximum.at(margin, np.array([k for k, _ in parts]), model.margins([w for _, w in parts]))
     out = np.full(len(texts), model.bias, np.float32)
     np.maximum.at(out, text, margin[word])
-    return out
+    plain, known = pa.array(names, pa.string()), pa.array(model.stems, pa.string())
+    suspicious = sum(pc.is_in(pc.utf8_slice_codeunits(plain, 0, n), known).to_numpy(zero_copy_only=False).astype(np.int8) for n in STEMS) > 0
+    return out, np.bincount(text, suspicious[word], len(texts)) / (np.bincount(text, minlength=len(texts)) + FEW)
+
+
+def _stems(texts: list[set[str]], toxic: np.ndarray) -> tuple[str, ...]:
+    """All beginnings of words that toxic texts hold at least four times as often as clean ones, and not by chance."""
+    bad, good = Counter(), Counter()
+    for words, is_toxic in zip(texts, toxic):
+        (bad if is_toxic else good).update({w[:n] for w in words for n in STEMS})
+    m, n = int(toxic.sum()), max(1, int((~toxic).sum()))
+    found = []
+    for stem, a in bad.items():
+        b, even = good[stem], (a + good[stem]) / (m + n)
+        if a / m >= 4 * b / n and a * np.log(a / m / even) + (b * np.log(b / n / even) if b else 0) >= 12:
+            found.append(stem)
+    return tuple(sorted(found))
+
+
+def _cut(signal: np.ndarray, toxic: np.ndarray) -> tuple[float, int]:
+    """The limit that parts toxic texts from clean ones best, and what it gains."""
+    order = np.argsort(-signal, kind="stable")
+    gain = np.cumsum(np.where(toxic[order], 1, -2))  # a clean document lost costs as much as two toxic ones missed
+    gain[:-1][signal[order][:-1] == signal[order][1:]] = -len(signal)
+    best = int(np.argmax(gain))
+    below = signal[order[best + 1]] if best + 1 < len(order) else signal[order[best]] - 1
+    return float(signal[order[best]] + below) / 2, int(gain[best])
 
 
-def _telling(texts: list[set[str]], toxic: np.ndarray, most: int) -> list[str]:
+def _telling(texts: list[set[str]], toxic: np.ndarray) -> list[str]:
     """Strings of 4 or 5 letters that toxic texts hold far more often than chance allows and clean ones hardly ever."""
     held: defaultdict[str, set[int]] = defaultdict(set)
     clean: Counter = Counter()
@@ -128,7 +166,7 @@ def _telling(texts: list[set[str]], toxic: np.ndarray, most: int) -> list[str]:
     rate, good = max(1e-3, toxic.mean()), max(1, int((~toxic).sum()))
     left = {g: x for g, x in held.items() if len(x) * -np.log10(rate) >= 4 and clean[g] <= 0.02 * len(x) * good / max(1, toxic.sum())}
     chosen: list[str] = []
-    while left and len(chosen) < most:
+    while left:
         best = max(left, key=lambda g: (len(left[g]), len(g), g))
         if len(left[best]) * -np.log10(rate) < 4:
             break
@@ -139,15 +177,16 @@ def _telling(texts: list[set[str]], toxic: np.ndarray, most: int) -> list[str]:
     return chosen
 
 
-def train(texts: list[str], toxic: np.ndarray, most: int = 40) -> Model:
-    """The model of labelled texts; ``most`` bounds the landmarks. Without telling strings every score is the toxic share."""
+def train(texts: list[str], toxic: np.ndarray) -> Model:
+    """The model of labelled texts. Without telling strings or beginnings of words every score is the toxic share."""
     distinct = {t: bool(y) for t, y in zip(texts, toxic)}
     texts, toxic = list(distinct), np.array(list(distinct.values()), bool)
     words = [set(t.lower().split()) for t in texts]
     share = np.clip(toxic.mean() if len(toxic) else 0.0, 0.001, 0.5)
-    strings = _telling([{w[:WIDTH] for w in x} for x in words], toxic, most) if toxic.any() else []
+    strings = _telling([{w[:WIDTH] for w in x} for x in words], toxic) if toxic.any() else []
     if not strings:
-        return Model(np.empty((0, 7), np.uint32), np.empty(0, np.float32), 0.0, 1.0, float(np.log(share / (1 - share))))
+        model = Model(np.empty((0, 7), np.uint32), np.empty(0, np.float32), 0.0, 1.0, float(np.log(share / (1 - share))))
+        return _with_limits(model, texts, words, toxic) if toxic.any() else model
     landmarks = codes(strings)[:, :7]
     bad = sorted({w[:WIDTH] for x, y in zip(words, toxic) if y for w in x if any(s in w[:WIDTH] for s in strings)})
     good = sorted({w[:WIDTH] for x, y in zip(words, toxic) if not y for w in x})
@@ -171,16 +210,19 @@ def train(texts: list[str], toxic: np.ndarray, most: int = 40) -> Model:
         model = Model(landmarks, (root @ w).astype(np.float32), float(b))
         margin = model.margins(good)
         hard = sorted({*hard, *(good[k] for k in np.argsort(-margin)[:2000])})
-    worst = np.concatenate([worst_margins(model, pa.array(texts[a : a + 500])) for a in range(0, len(texts), 500)])
-    order = np.argsort(-worst, kind="stable")
-    gain = np.cumsum(np.where(toxic[order], 1, -2))  # a clean document lost costs as much as two toxic ones missed
-    gain[:-1][worst[order][:-1] == worst[order][1:]] = -len(worst)
-    best = int(np.argmax(gain))
-    below = worst[order[best + 1]] if best + 1 < len(order) else worst[order[best]] - 1
-    cut = float(worst[order[best]] + below) / 2
-    model.slope = 8.0
-    model.shift = float(np.log(0.7 / 0.3) - model.slope * cut)
-    return model
+    return _with_limits(model, texts, words, toxic)
+
+
+def _with_limits(model: Model, texts: list[str], words: list[set[str]], toxic: np.ndarray) -> Model:
+    """``model`` with its limit for the worst word, and with suspicious words if their share tells more toxic texts."""
+    model = replace(model, stems=_stems(words, toxic))
+    worst, share = np.concatenate([signals(model, pa.array(texts[a : a + 500], pa.string())) for a in range(0, len(texts), 500)], axis=1)
+    left = np.ones(len(texts), bool)
+    if len(model.landmarks):
+        cut = _cut(worst, toxic)[0]
+        model, left = replace(model, slope=8.0, shift=_LIMIT - 8.0 * cut), worst < cut
+    limit, gain = _cut(share[left], toxic[left]) if left.any() else (0.0, 0)
+    return replace(model, most_share=limit) if gain > 0 and limit > 0 else replace(model, stems=())
 
 
 def learnable() -> Column:
@@ -208,8 +250,9 @@ def toxicity(docs: DataFrame, model: Model) -> DataFrame:
     def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for array in texts:
             _, at = text_bytes(array)
-            parts = [worst_margins(shared.value, array[a:b]) for a, b in slices(at, 8 << 20)]
-            yield pa.array(shared.value.score(np.concatenate([*parts, np.empty(0, np.float32)]).astype(np.float64)))
+            parts = [signals(shared.value, array[a:b]) for a, b in slices(at, 8 << 20)]
+            worst, share = np.concatenate([*parts, np.empty((2, 0))], axis=1)
+            yield pa.array(shared.value.score(worst, share))
 
     return docs.withColumn("toxicity", F.arrow_udf(score, "double")("text"))
 

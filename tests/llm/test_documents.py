@@ -6,6 +6,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from calora.llm import decontamination, disclosure, packing, shingle_join, toxicity
@@ -107,6 +108,15 @@ def test_toxicity_on_made_up_insults(spark):
     assert scores[1] >= 0.7 > scores[3] and scores[2] > scores[3] and scores[4] == scores[5] < 0.7
 
 
+def test_a_text_full_of_words_that_others_hold_singly_is_toxic():
+    rng = np.random.default_rng(1)
+    text = lambda n: " ".join([*rng.choice(WORDS, 60), *(f"unkraut{end}" for end in rng.choice(WORDS, n))])
+    labels = np.arange(600) % 5 == 0
+    model = toxicity.train([text(4 if bad else int(k % 10 == 1)) for k, bad in enumerate(labels)], labels)
+    scores = model.score(*toxicity.signals(model, pa.array([text(4), text(1), text(0), None])))
+    assert scores[0] >= 0.7 > max(scores[1:])
+
+
 def test_empty_table(docs):
     none = docs.where("doc_id < 0")
     assert shingle_join.near_duplicate_groups(none).count() == 0
