@@ -1,8 +1,7 @@
 """Streaming jobs, replayed from the stored tables.
 
-Each job reads its table as a stream of arrival-ordered slices (one slice per
-micro-batch), runs to the end of the available input, is stopped, receives the
-remaining slices and is restarted from its checkpoint. The result is read back
+Each job reads its table as a stream of arrival-ordered slices, one to a
+micro-batch; after each slice it is stopped and restarted from its checkpoint. The result is read back
 from the job's sink, so it shows what the stream delivered across the restart.
 All folders are new per run, under the session's checkpoint root.
 """
@@ -22,7 +21,7 @@ from calora.plans.topics import ingest_parse
 from calora.session import run_folder
 from calora.sinks.files import read_csv
 from calora.sinks.keyed import KeyedDeltaTable
-from calora.sources.replay import SliceReplay, replay_stream
+from calora.sources.replay import SliceReplay
 from calora.sources.tables import (
     ARRIVAL_ORDER,
     READINGS_SCHEMA,
@@ -40,7 +39,6 @@ from calora.streaming import jobs
 ARRIVAL = list(ARRIVAL_ORDER)
 POSITION = list(TOPIC_POSITION)
 SLICES = 4
-STOP_AFTER = 2
 
 
 def _run_until_done(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -60,18 +58,16 @@ def replay_with_restart(
     build: Callable[[DataFrame], DataStreamWriter],
     checkpoint: str,
     slices: int = SLICES,
-    stop_after: int = STOP_AFTER,
 ) -> None:
-    """Replay ``source`` in ``slices`` ordered batches; stop after ``stop_after`` slices
-    and restart the same query from ``checkpoint`` for the rest."""
+    """Replay ``source`` in ``slices`` ordered batches; after each one the query stops and
+    is restarted from ``checkpoint``."""
     replay = SliceReplay(source, order_col, slices, f"{folder}/source")
-    replay.write_range(0, stop_after)
-    _run_until_done(build(replay_stream(spark, replay.folder, schema)), checkpoint)
-    replay.write_range(stop_after, slices)
-    _run_until_done(build(replay_stream(spark, replay.folder, schema)), checkpoint)
+    replay.write()
+    for arrived in range(1, slices + 1):
+        _run_until_done(build(replay.stream(spark, schema, arrived)), checkpoint)
 
 
-def checkpointed_count_restart(spark: SparkSession, data_dir: str, slices: int = SLICES, stop_after: int = STOP_AFTER) -> DataFrame:
+def checkpointed_count_restart(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
     """Readings per sensor from a replayed stream stopped and restarted from its checkpoint."""
     folder = run_folder(spark, "checkpointed_count_restart")
     table = KeyedDeltaTable(f"{folder}/table", ["sensor_id"], ["num"])
@@ -79,11 +75,11 @@ def checkpointed_count_restart(spark: SparkSession, data_dir: str, slices: int =
     def build(stream: DataFrame) -> DataStreamWriter:
         return jobs.keyed_counts(jobs.distinct_readings(stream), ["sensor_id"], table, "num")
 
-    replay_with_restart(spark, readings(spark, data_dir), "arrived_at", READINGS_SCHEMA, folder, build, f"{folder}/checkpoint", slices, stop_after)
+    replay_with_restart(spark, readings(spark, data_dir), "arrived_at", READINGS_SCHEMA, folder, build, f"{folder}/checkpoint", slices)
     return table.read(spark, "sensor_id string, num bigint")
 
 
-def count_table_upsert(spark: SparkSession, data_dir: str, slices: int = SLICES, stop_after: int = STOP_AFTER) -> DataFrame:
+def count_table_upsert(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
     """Keep ``sensor_counts`` current: sensors seen in the stream get their reading count."""
     folder = run_folder(spark, "count_table_upsert")
     table = KeyedDeltaTable(f"{folder}/table", ["sensor_id"], ["num"])
@@ -91,11 +87,11 @@ def count_table_upsert(spark: SparkSession, data_dir: str, slices: int = SLICES,
     def build(stream: DataFrame) -> DataStreamWriter:
         return jobs.keyed_counts(jobs.distinct_readings(stream), ["sensor_id"], table, "num")
 
-    replay_with_restart(spark, readings(spark, data_dir), "arrived_at", READINGS_SCHEMA, folder, build, f"{folder}/checkpoint", slices, stop_after)
+    replay_with_restart(spark, readings(spark, data_dir), "arrived_at", READINGS_SCHEMA, folder, build, f"{folder}/checkpoint", slices)
     return table.read(spark, "sensor_id string, num bigint", base=sensor_counts(spark, data_dir))
 
 
-def latest_temperature_upsert(spark: SparkSession, data_dir: str, slices: int = SLICES, stop_after: int = STOP_AFTER) -> DataFrame:
+def latest_temperature_upsert(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
     """Merge each sensor's last-arrived usable temperature into ``sensor_latest``."""
     folder = run_folder(spark, "latest_temperature_upsert")
     table = KeyedDeltaTable(f"{folder}/table", ["sensor_id"], ["temperature"], additive=False, order=ARRIVAL)
@@ -104,12 +100,12 @@ def latest_temperature_upsert(spark: SparkSession, data_dir: str, slices: int =
         usable = jobs.distinct_readings(stream).where(usable_temperature())
         return jobs.latest_values(usable, table, "sensor_id", "temperature", ARRIVAL)
 
-    replay_with_restart(spark, readings(spark, data_dir), "arrived_at", READINGS_SCHEMA, folder, build, f"{folder}/checkpoint", slices, stop_after)
+    replay_with_restart(spark, readings(spark, data_dir), "arrived_at", READINGS_SCHEMA, folder, build, f"{folder}/checkpoint", slices)
     schema = "sensor_id string, temperature double, arrived_at timestamp, reading_id bigint"
     return table.read(spark, schema, base=sensor_latest(spark, data_dir))
 
 
-def window_stats_upsert(spark: SparkSession, data_dir: str, slices: int = SLICES, stop_after: int = STOP_AFTER) -> DataFrame:
+def window_stats_upsert(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
     """A keyed table of per-sensor 10-second window count and mean temperature, late readings included."""
     folder = run_folder(spark, "window_stats_upsert")
     table = KeyedDeltaTable(f"{folder}/table", ["sensor_id", "window_start", "window_end"], ["cnt", "sum_temp", "usable"])
@@ -118,14 +114,14 @@ def window_stats_upsert(spark: SparkSession, data_dir: str, slices: int = SLICES
         timed = jobs.distinct_readings(stream).where(valid_seconds(F.col("ts"))).withColumn("event_time", F.timestamp_seconds("ts"))
         return jobs.window_stats(timed, table, "event_time", "10 seconds", "temperature")
 
-    replay_with_restart(spark, readings(spark, data_dir), "arrived_at", READINGS_SCHEMA, folder, build, f"{folder}/checkpoint", slices, stop_after)
+    replay_with_restart(spark, readings(spark, data_dir), "arrived_at", READINGS_SCHEMA, folder, build, f"{folder}/checkpoint", slices)
     t = table.read(spark, "sensor_id string, window_start timestamp, window_end timestamp, cnt bigint, sum_temp double, usable bigint")
     return t.select(
         "sensor_id", "window_start", "window_end", "cnt", F.when(F.col("usable") > 0, F.col("sum_temp") / F.col("usable")).alias("avg_temp")
     )
 
 
-def reading_append_table(spark: SparkSession, data_dir: str, table: str = "reading_log", slices: int = SLICES, stop_after: int = STOP_AFTER) -> DataFrame:
+def reading_append_table(spark: SparkSession, data_dir: str, table: str = "reading_log", slices: int = SLICES) -> DataFrame:
     """Append every distinct reading with its processing time (its arrival time) to a
     table declared by DDL; each batch overwrites only its own partition, so a
     replayed batch adds nothing twice. A table that is already there keeps its rows,
@@ -143,7 +139,7 @@ def reading_append_table(spark: SparkSession, data_dir: str, table: str = "readi
         return jobs.append_sql_table(jobs.distinct_readings(stream), table, cols, first)
 
     try:
-        replay_with_restart(spark, readings(spark, data_dir), "arrived_at", READINGS_SCHEMA, folder, build, f"{folder}/checkpoint", slices, stop_after)
+        replay_with_restart(spark, readings(spark, data_dir), "arrived_at", READINGS_SCHEMA, folder, build, f"{folder}/checkpoint", slices)
         out = (spark.table(table) if existed else spark.read.parquet(f"{folder}/table")).select("reading_id", "id", "ts", "temp", "pt")
     finally:
         if not existed:
@@ -151,7 +147,7 @@ def reading_append_table(spark: SparkSession, data_dir: str, table: str = "readi
     return out
 
 
-def processing_time_table(spark: SparkSession, data_dir: str, slices: int = SLICES, stop_after: int = STOP_AFTER) -> DataFrame:
+def processing_time_table(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
     """Readings as read by the stream, each with the processing time of its batch."""
     folder = run_folder(spark, "processing_time_table")
     cols = [F.col(c) for c in ("reading_id", "sensor_id", "ts", "temperature", "pt")]
@@ -159,12 +155,12 @@ def processing_time_table(spark: SparkSession, data_dir: str, slices: int = SLIC
     def build(stream: DataFrame) -> DataStreamWriter:
         return jobs.append_batches(jobs.with_processing_time(jobs.distinct_readings(stream)), f"{folder}/out", cols)
 
-    replay_with_restart(spark, readings(spark, data_dir), "arrived_at", READINGS_SCHEMA, folder, build, f"{folder}/checkpoint", slices, stop_after)
+    replay_with_restart(spark, readings(spark, data_dir), "arrived_at", READINGS_SCHEMA, folder, build, f"{folder}/checkpoint", slices)
     out = spark.read.schema("reading_id bigint, sensor_id string, ts bigint, temperature double, pt timestamp").parquet(f"{folder}/out")
     return out.select("reading_id", "sensor_id", "ts", "temperature", "pt")
 
 
-def rolling_text_files(spark: SparkSession, data_dir: str, max_records_per_file: int = 5000, slices: int = SLICES, stop_after: int = STOP_AFTER) -> DataFrame:
+def rolling_text_files(spark: SparkSession, data_dir: str, max_records_per_file: int = 5000, slices: int = SLICES) -> DataFrame:
     """Readings streamed to rolling text files as ``SourceReading(id,ts,temperature)``
     lines, each reading once across the restart. Returns each reading's line."""
     folder = run_folder(spark, "rolling_text_files")
@@ -173,11 +169,11 @@ def rolling_text_files(spark: SparkSession, data_dir: str, max_records_per_file:
     def build(stream: DataFrame) -> DataStreamWriter:
         return jobs.text_files(jobs.distinct_readings(stream), line, max_records_per_file).option("path", f"{folder}/files")
 
-    replay_with_restart(spark, readings(spark, data_dir), "arrived_at", READINGS_SCHEMA, folder, build, f"{folder}/checkpoint", slices, stop_after)
+    replay_with_restart(spark, readings(spark, data_dir), "arrived_at", READINGS_SCHEMA, folder, build, f"{folder}/checkpoint", slices)
     return distinct_readings(spark, data_dir).select("reading_id", line.alias("line"))
 
 
-def topic_values_text(spark: SparkSession, data_dir: str, group: str = "calora", slices: int = SLICES, stop_after: int = STOP_AFTER) -> DataFrame:
+def topic_values_text(spark: SparkSession, data_dir: str, group: str = "calora", slices: int = SLICES) -> DataFrame:
     """Record values of both topics with their positions, consumed once per record across a restart."""
     cols = [F.col(c) for c in (*POSITION, "msg_key")] + [F.col("payload").alias("value"), F.col("append_time")]
     holder: dict[str, str] = {}
@@ -188,14 +184,14 @@ def topic_values_text(spark: SparkSession, data_dir: str, group: str = "calora",
     folder = run_folder(spark, "topic_values_text")
     holder["folder"] = folder
     replay_with_restart(
-        spark, topic_messages(spark, data_dir), "append_time", TOPIC_SCHEMA, folder, build, f"{folder}/groups/{group}", slices, stop_after
+        spark, topic_messages(spark, data_dir), "append_time", TOPIC_SCHEMA, folder, build, f"{folder}/groups/{group}", slices
     )
     return spark.read.schema(
         "topic string, partition_no int, record_offset bigint, msg_key string, value string, append_time timestamp"
     ).parquet(f"{folder}/values").select(*POSITION, "msg_key", "value", "append_time")
 
 
-def ingest_readings(spark: SparkSession, data_dir: str, slices: int = SLICES, stop_after: int = STOP_AFTER) -> DataFrame:
+def ingest_readings(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
     """Both topics streamed into a clean readings table, rejected records (raw payload
     and reason) into a quarantine; exactly once across a restart."""
     folder = run_folder(spark, "ingest_readings")
@@ -209,24 +205,24 @@ def ingest_readings(spark: SparkSession, data_dir: str, slices: int = SLICES, st
             parsed, route, {"clean": f"{folder}/clean", "quarantine": f"{folder}/quarantine"}, {"clean": clean_cols, "quarantine": bad_cols}
         )
 
-    replay_with_restart(spark, topic_messages(spark, data_dir), "append_time", TOPIC_SCHEMA, folder, build, f"{folder}/checkpoint", slices, stop_after)
+    replay_with_restart(spark, topic_messages(spark, data_dir), "append_time", TOPIC_SCHEMA, folder, build, f"{folder}/checkpoint", slices)
     return spark.read.schema(
         "topic string, partition_no int, record_offset bigint, sensor_id string, event_time timestamp, temperature double, append_time timestamp"
     ).parquet(f"{folder}/clean").select(*POSITION, "sensor_id", "event_time", "temperature", "append_time")
 
 
-def count_snapshot_csv(spark: SparkSession, data_dir: str, slices: int = SLICES, stop_after: int = STOP_AFTER) -> DataFrame:
+def count_snapshot_csv(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
     """Records per declared-CSV id from the stream, kept as a CSV snapshot overwritten after each batch."""
     folder = run_folder(spark, "count_snapshot_csv")
 
     def build(stream: DataFrame) -> DataStreamWriter:
         return jobs.csv_count_snapshot(jobs.distinct_records(stream), f"{folder}/snapshot")
 
-    replay_with_restart(spark, topic_messages(spark, data_dir), "append_time", TOPIC_SCHEMA, folder, build, f"{folder}/checkpoint", slices, stop_after)
+    replay_with_restart(spark, topic_messages(spark, data_dir), "append_time", TOPIC_SCHEMA, folder, build, f"{folder}/checkpoint", slices)
     return read_csv(spark, f"{folder}/snapshot", "id string, count bigint")
 
 
-def stream_word_count_stream(spark: SparkSession, data_dir: str, slices: int = SLICES, stop_after: int = STOP_AFTER) -> DataFrame:
+def stream_word_count_stream(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
     """The running word count delivered by a stream of the text lines in file order,
     stopped and restarted once from its checkpoint."""
     folder = run_folder(spark, "stream_word_count")
@@ -237,11 +233,11 @@ def stream_word_count_stream(spark: SparkSession, data_dir: str, slices: int = S
         counted = jobs.running_counts(toks, "word", ["file_name", "line_no", "pos"], out_schema)
         return counted.writeStream.format("parquet").option("path", f"{folder}/out")
 
-    replay_with_restart(spark, text_lines(spark, data_dir), "file_name", TEXT_LINES_SCHEMA, folder, build, f"{folder}/checkpoint", slices, stop_after)
+    replay_with_restart(spark, text_lines(spark, data_dir), "file_name", TEXT_LINES_SCHEMA, folder, build, f"{folder}/checkpoint", slices)
     return spark.read.schema(out_schema).parquet(f"{folder}/out")
 
 
-def retract_changelog_stream(spark: SparkSession, data_dir: str, slices: int = SLICES, stop_after: int = STOP_AFTER) -> DataFrame:
+def retract_changelog_stream(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
     """The per-sensor count as a retract changelog delivered by a stream of the readings
     in arrival order, stopped and restarted once from its checkpoint."""
     folder = run_folder(spark, "retract_changelog")
@@ -250,12 +246,12 @@ def retract_changelog_stream(spark: SparkSession, data_dir: str, slices: int = S
         changes = jobs.retract_changelog_stream(jobs.distinct_readings(stream), "sensor_id", ARRIVAL)
         return changes.writeStream.format("parquet").option("path", f"{folder}/out")
 
-    replay_with_restart(spark, readings(spark, data_dir), "arrived_at", READINGS_SCHEMA, folder, build, f"{folder}/checkpoint", slices, stop_after)
+    replay_with_restart(spark, readings(spark, data_dir), "arrived_at", READINGS_SCHEMA, folder, build, f"{folder}/checkpoint", slices)
     return spark.read.schema("sensor_id string, seq long, is_add boolean, count long").parquet(f"{folder}/out")
 
 
 def rise_alert_stream(
-    spark: SparkSession, data_dir: str, delay: str = "2 hours", slices: int = SLICES, stop_after: int = STOP_AFTER
+    spark: SparkSession, data_dir: str, delay: str = "2 hours", slices: int = SLICES
 ) -> DataFrame:
     """The event-time rise alert delivered by a stream of the readings in arrival order,
     stopped and restarted once; when the bounded input ends, the timers still armed
@@ -276,14 +272,14 @@ def rise_alert_stream(
         alerts = jobs.rise_alerts_stream(timed, "sensor_id", "temperature", "ts", "reading_id", ARRIVAL, 10)
         return alerts.writeStream.format("parquet").option("path", f"{folder}/out")
 
-    replay_with_restart(spark, readings(spark, data_dir), "arrived_at", READINGS_SCHEMA, folder, build, f"{folder}/checkpoint", slices, stop_after)
+    replay_with_restart(spark, readings(spark, data_dir), "arrived_at", READINGS_SCHEMA, folder, build, f"{folder}/checkpoint", slices)
     fired = spark.read.schema("armed_by long, sensor_id string, fire long").parquet(f"{folder}/out")
     pending = jobs.armed_timers(spark, f"{folder}/checkpoint", "sensor_id")
     return fired.unionByName(pending).select("armed_by", "sensor_id", F.timestamp_seconds("fire").alias("fire_time"))
 
 
 def event_timers_stream(
-    spark: SparkSession, data_dir: str, delay: str = "2 hours", slices: int = SLICES, stop_after: int = STOP_AFTER
+    spark: SparkSession, data_dir: str, delay: str = "2 hours", slices: int = SLICES
 ) -> DataFrame:
     """Event-time timers 60 s after each reading, fired by a stream's watermark; when
     the bounded input ends the timers still pending in the checkpointed state fire."""
@@ -300,7 +296,7 @@ def event_timers_stream(
         )
         return jobs.event_timers_stream(timed, "sensor_id", "ts", 60).writeStream.format("parquet").option("path", f"{folder}/out")
 
-    replay_with_restart(spark, readings(spark, data_dir), "arrived_at", READINGS_SCHEMA, folder, build, f"{folder}/checkpoint", slices, stop_after)
+    replay_with_restart(spark, readings(spark, data_dir), "arrived_at", READINGS_SCHEMA, folder, build, f"{folder}/checkpoint", slices)
     fired = spark.read.schema("sensor_id string, fire long, registrations long").parquet(f"{folder}/out")
     pending = jobs.pending_timers(spark, f"{folder}/checkpoint", "sensor_id")
     out = fired.unionByName(pending)
@@ -308,7 +304,7 @@ def event_timers_stream(
 
 
 def rise_alert_arrival_clock_stream(
-    spark: SparkSession, data_dir: str, delay: str = "2 hours", slices: int = SLICES, stop_after: int = STOP_AFTER
+    spark: SparkSession, data_dir: str, delay: str = "2 hours", slices: int = SLICES
 ) -> DataFrame:
     """The arrival-clock rise alert delivered by a stream, stopped and restarted once;
     timers still armed when the bounded input ends fire from the checkpointed state."""
@@ -319,7 +315,7 @@ def rise_alert_arrival_clock_stream(
         alerts = jobs.rise_alerts_arrival_stream(rows, "sensor_id", "temperature", "arrived_at", "reading_id", ARRIVAL, 10)
         return alerts.writeStream.format("parquet").option("path", f"{folder}/out")
 
-    replay_with_restart(spark, readings(spark, data_dir), "arrived_at", READINGS_SCHEMA, folder, build, f"{folder}/checkpoint", slices, stop_after)
+    replay_with_restart(spark, readings(spark, data_dir), "arrived_at", READINGS_SCHEMA, folder, build, f"{folder}/checkpoint", slices)
     fired = spark.read.schema("armed_by long, sensor_id string, fire long").parquet(f"{folder}/out")
     pending = jobs.armed_timers(spark, f"{folder}/checkpoint", "sensor_id")
     return fired.unionByName(pending).select("armed_by", "sensor_id", F.timestamp_micros("fire").alias("fire_time"))

@@ -2,13 +2,11 @@
 
 A stored table is cut into consecutive slices of an order column (for example
 the arrival time, or a file name in code-point order; the distinct names of a
-text column are ranked, a table as small as the number of files) and each
-slice is written as its own folder, in order, so a
-file stream source reads the slices as successive micro-batches
-(``maxFilesPerTrigger=1``). Slices can be added later to a folder that a
-stream has already consumed, which is how a stop and restart from a checkpoint
-with newly arrived data is replayed. This serves backfills of streaming jobs
-from history as well as tests.
+text column are ranked, a table as small as the number of files). One pass over
+the table writes all slices, each as a folder with as many files as there are
+tasks. ``stream`` then reads the slices that have arrived so far, so that a stream
+can be stopped, find newly arrived data and be restarted from its checkpoint. This
+serves backfills of streaming jobs from history as well as tests.
 """
 
 from __future__ import annotations
@@ -21,59 +19,29 @@ from pyspark.sql.types import StringType, TimestampType
 
 @dataclass
 class SliceReplay:
-    """Slices of ``df`` along ``order_col``; ``write(i)`` adds slice ``i`` to ``folder``."""
+    """``slices`` slices of ``df`` along ``order_col``, in ``folder``."""
 
     df: DataFrame
     order_col: str
     slices: int
     folder: str
-    _bounds: tuple[int, int] | None = None
 
-    def _num(self):
-        c = F.col(self.order_col)
-        return F.unix_micros(c) if isinstance(self.df.schema[self.order_col].dataType, TimestampType) else c
-
-    def bounds(self) -> tuple[int, int]:
-        if self._bounds is None:
-            row = self.df.agg(F.min(self._num()).alias("lo"), F.max(self._num()).alias("hi")).first()
-            self._bounds = (int(row["lo"] or 0), int(row["hi"] or 0))
-        return self._bounds
-
-    def slice_of(self) -> F.Column:
-        if isinstance(self.df.schema[self.order_col].dataType, StringType):
-            return F.col("_slice")
-        lo, hi = self.bounds()
-        width = max(1, (hi - lo + self.slices) // self.slices)
-        return F.least(F.floor((self._num() - F.lit(lo)) / F.lit(width)), F.lit(self.slices - 1))
-
-    def _ranked(self) -> DataFrame:
-        """For a text order column: slices by rank of the distinct values (in code-point order)."""
-        values = self.df.select(self.order_col).distinct()
-        n = max(1, values.count())
-        ranks = values.select(
-            self.order_col,
-            F.floor((F.row_number().over(Window.orderBy(self.order_col)) - 1) * self.slices / F.lit(n)).alias("_slice"),
-        )
-        return self.df.join(ranks, self.order_col)
-
-    def write(self, i: int) -> None:
-        if isinstance(self.df.schema[self.order_col].dataType, StringType):
-            part = self._ranked().where(F.col("_slice") == i).drop("_slice")
-            part.coalesce(1).write.mode("overwrite").parquet(f"{self.folder}/slice={i:06d}")
-            return
-        part = self.df.where(self.slice_of() == i)
-        part.coalesce(1).write.mode("overwrite").parquet(f"{self.folder}/slice={i:06d}")
-
-    def write_range(self, start: int, stop: int) -> None:
-        for i in range(start, stop):
-            self.write(i)
-
-
-def replay_stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1) -> DataFrame:
-    """A streaming DataFrame over the slices written to ``folder`` (one slice per batch)."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", str(files_per_batch))
-        .option("recursiveFileLookup", "true")
-        .parquet(folder)
-    )
+    def _sliced(self) -> DataFrame:
+        """The rows with their slice number, from 0."""
+        kind, order = self.df.schema[self.order_col].dataType, F.col(self.order_col)
+        if isinstance(kind, StringType):
+            values = self.df.select(self.order_col).distinct()
+            rank = F.row_number().over(Window.orderBy(self.order_col)) - 1
+            return self.df.join(values.select(self.order_col, F.floor(rank * self.slices / F.lit(max(1, values.count()))).alias("slice")), self.order_col)
+        number = F.unix_micros(order) if isinstance(kind, TimestampType) else order
+        low, high = self.df.agg(F.min(number), F.max(number)).first()
+        width = max(1, ((high or 0) - (low or 0) + self.slices) // self.slices)
+        return self.df.withColumn("slice", F.least(F.floor((number - F.lit(low or 0)) / F.lit(width)), F.lit(self.slices - 1)))
+
+    def write(self) -> None:
+        self._sliced().write.mode("overwrite").partitionBy("slice").parquet(self.folder)
+
+    def stream(self, spark: SparkSession, schema: str, arrived: int) -> DataFrame:
+        """A streaming DataFrame over the first ``arrived`` slices; what is new since the last run comes as one batch."""
+        names = ",".join(map(str, range(arrived)))
+        return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(f"{self.folder}/slice={{{names}}}")

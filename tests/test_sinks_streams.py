@@ -16,7 +16,7 @@ from calora.session import run_folder
 from calora.sinks import relational
 from calora.sinks.files import read_csv, write_csv
 from calora.sinks.keyed import KeyedDeltaTable
-from calora.sources.replay import SliceReplay, replay_stream
+from calora.sources.replay import SliceReplay
 from calora.sources.tables import READINGS_SCHEMA, readings
 from calora.streaming import jobs
 from tests.compare import assert_same_rows, duck_rows, spark_rows
@@ -66,14 +66,14 @@ def test_jdbc_merge_upsert_with_embedded_database(spark, tmp_path):
     assert got == sorted([("sensor_1", 30.9), ("sensor_2", 6.7), ("sensor_9", None)], key=str)
 
 
-@pytest.mark.parametrize("slices,stop_after", [(3, 1), (5, 4)])
-def test_count_restart_any_split(spark, small_dir, slices, stop_after):
-    got = spark_rows(streams.checkpointed_count_restart(spark, small_dir, slices=slices, stop_after=stop_after))
+@pytest.mark.parametrize("slices", [1, 3, 5])
+def test_count_restart_any_split(spark, small_dir, slices):
+    got = spark_rows(streams.checkpointed_count_restart(spark, small_dir, slices=slices))
     assert_same_rows(got, duck_rows(duck(small_dir), streams.CHECKPOINTED_COUNT_RESTART_SQL))
 
 
 def test_processing_time_is_per_batch_and_not_decreasing(spark, small_dir):
-    pdf = streams.processing_time_table(spark, small_dir, slices=3, stop_after=1).toPandas()
+    pdf = streams.processing_time_table(spark, small_dir, slices=3).toPandas()
     dist = routing.dedupe_redeliveries(spark, small_dir).count()
     assert len(pdf) == dist and pdf["reading_id"].is_unique and pdf["pt"].notna().all()
     assert pdf["pt"].nunique() <= 3
@@ -89,7 +89,7 @@ def test_rolling_text_files_hold_each_line_once(spark, small_dir):
             "path", f"{folder}/files"
         )
 
-    streams.replay_with_restart(spark, readings(spark, small_dir), "arrived_at", READINGS_SCHEMA, folder, build, f"{folder}/checkpoint", 3, 1)
+    streams.replay_with_restart(spark, readings(spark, small_dir), "arrived_at", READINGS_SCHEMA, folder, build, f"{folder}/checkpoint", 3)
     written = sorted(r.value for r in spark.read.text(f"{folder}/files").select(line).collect())
     want = sorted(r.line for r in streams.rolling_text_files(spark, small_dir).collect())
     assert written == want
@@ -99,8 +99,8 @@ def test_rolling_text_files_hold_each_line_once(spark, small_dir):
 def test_keyed_fold_stream_equals_batch(spark, small_dir):
     folder = run_folder(spark, "fold-test")
     replay = SliceReplay(readings(spark, small_dir), "arrived_at", 3, f"{folder}/source")
-    replay.write_range(0, 3)
-    stream = jobs.distinct_readings(replay_stream(spark, replay.folder, READINGS_SCHEMA)).where(usable_temperature())
+    replay.write()
+    stream = jobs.distinct_readings(replay.stream(spark, READINGS_SCHEMA, 3)).where(usable_temperature())
     folded = fold_stream(stream, ["sensor_id"], ["arrived_at", "reading_id"], MinTempMaxTs(), "reading_id")
     q = folded.writeStream.format("parquet").option("path", f"{folder}/out").option("checkpointLocation", f"{folder}/ck").trigger(availableNow=True).start()
     q.awaitTermination()
@@ -160,25 +160,25 @@ def test_literal_rows_of_mixed_types(spark):
 def test_stream_word_count_stream_equals_batch(spark, small_dir):
     from calora.plans import words
 
-    got = spark_rows(streams.stream_word_count_stream(spark, small_dir, slices=3, stop_after=1))
+    got = spark_rows(streams.stream_word_count_stream(spark, small_dir, slices=3))
     assert_same_rows(got, spark_rows(words.stream_word_count(spark, small_dir)))
 
 
 def test_retract_changelog_stream_equals_batch(spark, small_dir):
     from calora.plans import rolling
 
-    got = spark_rows(streams.retract_changelog_stream(spark, small_dir, slices=3, stop_after=2))
+    got = spark_rows(streams.retract_changelog_stream(spark, small_dir, slices=3))
     assert_same_rows(got, spark_rows(rolling.retract_changelog(spark, small_dir)))
 
 
 def test_rise_alert_stream_with_end_flush_equals_batch(spark, small_dir):
-    got = spark_rows(streams.rise_alert_stream(spark, small_dir, delay="1 day", slices=3, stop_after=1))
+    got = spark_rows(streams.rise_alert_stream(spark, small_dir, delay="1 day", slices=3))
     assert_same_rows(got, spark_rows(state.rise_alert(spark, small_dir)))
 
 
 @pytest.mark.parametrize("delay", ["1 day", "30 seconds"])
 def test_event_timers_stream_fire_each_timer_once(spark, small_dir, delay):
-    got = spark_rows(streams.event_timers_stream(spark, small_dir, delay=delay, slices=3, stop_after=1))
+    got = spark_rows(streams.event_timers_stream(spark, small_dir, delay=delay, slices=3))
     want = spark_rows(state.event_timers(spark, small_dir))
     if delay == "1 day":
         assert_same_rows(got, want)
@@ -189,11 +189,11 @@ def test_event_timers_stream_fire_each_timer_once(spark, small_dir, delay):
 
 
 def test_rise_alert_stream_short_delay_fires_each_alert_once(spark, small_dir):
-    got = spark_rows(streams.rise_alert_stream(spark, small_dir, delay="20 seconds", slices=3, stop_after=1))
+    got = spark_rows(streams.rise_alert_stream(spark, small_dir, delay="20 seconds", slices=3))
     armers = [r[0] for r in got]
     assert len(armers) == len(set(armers))
 
 
 def test_rise_alert_arrival_clock_stream_equals_batch(spark, small_dir):
-    got = spark_rows(streams.rise_alert_arrival_clock_stream(spark, small_dir, delay="1 day", slices=3, stop_after=1))
+    got = spark_rows(streams.rise_alert_arrival_clock_stream(spark, small_dir, delay="1 day", slices=3))
     assert_same_rows(got, spark_rows(state.rise_alert_arrival_clock(spark, small_dir)))
