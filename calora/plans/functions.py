@@ -57,7 +57,9 @@ def lateral_split_udtf(spark: SparkSession, data_dir: str, sep: str = "_") -> Da
 
 
 def avg_temperature_udaf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean usable temperature per sensor through the user aggregate (table-API call)."""
+    """Mean usable temperature per sensor through the user aggregate (table-API call).
+    The aggregate is registered for SQL as ``avg_temp``."""
+    register_aggregate(spark, "avg_temp", MeanAggregate())
     r = distinct_readings(spark, data_dir).select("sensor_id", F.when(usable_temperature(), F.col("temperature")).alias("temperature"))
     # Every sensor gets a row; one with no usable reading has a null mean.
     out = aggregate_per_key(r, ["sensor_id"], "temperature", MeanAggregate(), "avgtemp")

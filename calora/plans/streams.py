@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from calora.functions.formatting import source_reading_text
@@ -162,7 +162,7 @@ def processing_time_table(spark: SparkSession, data_dir: str, slices: int = SLIC
 
 def rolling_text_files(spark: SparkSession, data_dir: str, max_records_per_file: int = 5000, slices: int = SLICES) -> DataFrame:
     """Readings streamed to rolling text files as ``SourceReading(id,ts,temperature)``
-    lines, each reading once across the restart. Returns each reading's line."""
+    lines, each reading once across the restarts. Returns the lines in the files, each with its reading."""
     folder = run_folder(spark, "rolling_text_files")
     line = source_reading_text(F.col("sensor_id"), F.col("ts"), F.col("temperature"))
 
@@ -170,7 +170,11 @@ def rolling_text_files(spark: SparkSession, data_dir: str, max_records_per_file:
         return jobs.text_files(jobs.distinct_readings(stream), line, max_records_per_file).option("path", f"{folder}/files")
 
     replay_with_restart(spark, readings(spark, data_dir), "arrived_at", READINGS_SCHEMA, folder, build, f"{folder}/checkpoint", slices)
-    return distinct_readings(spark, data_dir).select("reading_id", line.alias("line"))
+    written = spark.read.text(f"{folder}/files").toDF("line")
+    sent = distinct_readings(spark, data_dir).select("reading_id", line.alias("line"))
+    # Readings with equal lines take one line each.
+    place = F.row_number().over(Window.partitionBy("line").orderBy(F.lit(0)))
+    return sent.withColumn("place", place).join(written.withColumn("place", place), ["line", "place"]).select("reading_id", "line")
 
 
 def topic_values_text(spark: SparkSession, data_dir: str, group: str = "calora", slices: int = SLICES) -> DataFrame:

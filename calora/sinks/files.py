@@ -3,6 +3,7 @@ one folder per branch in a single pass, and text lines."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Values are written as they are: no whitespace trimming, null as an empty field.
@@ -15,8 +16,19 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
-    w = df.write.mode(mode).options(**CSV_OPTIONS)
+def stored_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of a Parquet table that may not be there yet; then there are none."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None, quote_all: bool = False) -> None:
+    """Write headerless CSV. With ``quote_all`` a byte-order mark at the start of a file's first value is kept when it is read."""
+    w = df.write.mode(mode).options(**CSV_OPTIONS).option("quoteAll", quote_all)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.csv(path)

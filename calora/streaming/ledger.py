@@ -12,12 +12,13 @@ never reads more than a few folders, however long the stream runs.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from calora.sinks.files import stored_rows
+
 HOUR = "arrival_hour"  # outputs with this column are stored by it
 WHOLE_EVERY = 10  # batches from one that writes the state of all keys to the next
 
@@ -28,18 +29,20 @@ class BatchLedger:
 
     spark: SparkSession
     path: str
+    held: list[DataFrame] = field(default_factory=list)
+
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """``rows``, cached until the batch is written."""
+        self.held.append(rows.persist())
+        return rows
 
     def _folder(self, name: str, batch_id: int) -> str:
         return f"{self.path}/{name}/batch={batch_id:012d}"
 
     def committed(self) -> int:
         """The last committed batch, -1 before the first."""
-        try:
-            return self.spark.read.schema("id bigint").parquet(f"{self.path}/commits").agg(F.max("id")).first()[0]
-        except AnalysisException as missing:
-            if missing.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return -1
+        last = stored_rows(self.spark, f"{self.path}/commits", "id bigint").agg(F.max("id")).first()[0]
+        return -1 if last is None else last
 
     def write(self, batch_id: int, outputs: dict[str, DataFrame]) -> None:
         """Write a batch's outputs, then commit them together."""
@@ -77,18 +80,19 @@ class BatchLedger:
             return now
         return now.unionByName(before.join(now.select(*keys), keys, "left_anti"))
 
-    def unseen(self, rows: DataFrame, id_col: str, clock: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    def unseen(self, rows: DataFrame, id_cols: list[str], clock: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """``rows`` without the copies of earlier rows, and the ids to write as output ``seen``.
 
-        Copies share ``id_col`` and ``clock``. Ids are kept by the hour of ``clock``, and a batch reads the hours that
+        Copies share ``id_cols`` and ``clock``. Ids are kept by the hour of ``clock``, and a batch reads the hours that
         it has rows of, so its work doesn't grow with the stream and a copy is known however late it comes.
         """
-        ids = rows.select(id_col, F.expr(f"unix_seconds({clock}) div 3600").alias(HOUR)).distinct()
+        ids = rows.select(*id_cols, F.expr(f"unix_seconds({clock}) div 3600").alias(HOUR)).distinct()
         if batch_id:
             hours = [r[HOUR] for r in ids.select(HOUR).distinct().collect()]
-            schema = f"{id_col} {rows.schema[id_col].dataType.simpleString()}, batch int, {HOUR} bigint"
+            kinds = ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in id_cols)
+            schema = f"{kinds}, batch int, {HOUR} bigint"
             seen = self.spark.read.schema(schema).parquet(f"{self.path}/seen").where((F.col("batch") < batch_id) & F.col(HOUR).isin(hours))
-            rows = rows.join(seen.select(id_col), id_col, "left_anti")
+            rows = rows.join(seen.select(*id_cols), id_cols, "left_anti")
         return rows, ids
 
 
@@ -99,10 +103,10 @@ def stepwise(stream: DataFrame, ledger: BatchLedger, step: Callable[[BatchLedger
         own = BatchLedger(batch.sparkSession, ledger.path)
         if batch_id <= own.committed():
             return
-        rows = batch.persist()
         try:
-            own.write(batch_id, step(own, rows, batch_id))
+            own.write(batch_id, step(own, own.hold(batch), batch_id))
         finally:
-            rows.unpersist()
+            for rows in own.held:
+                rows.unpersist()
 
     return stream.writeStream.foreachBatch(run)

@@ -68,3 +68,23 @@ def test_a_stop_between_two_outputs_loses_and_repeats_nothing(spark, tmp_path):
     stop["at"] = None
     run()
     assert kept("even") == list(range(0, 20, 2)) and kept("odd") == list(range(1, 20, 2))
+
+
+@pytest.mark.parametrize("slices,target_rows", [(1, 100), (5, 1_000_000)])
+def test_rise_alert_stream_against_one_row_at_a_time(spark, odd_dir, slices, target_rows):
+    rows = duck(odd_dir).sql("SELECT DISTINCT reading_id, sensor_id, ts, temperature, epoch_us(arrived_at) FROM readings WHERE ts >= 946684800 AND ts < 4102444800").fetchall()
+    greatest, sensors, expected = None, {}, []
+    for reading, sensor, ts, temp, arrived in sorted(rows, key=lambda r: (r[4], r[0])):
+        if (greatest is None or ts >= greatest - 60) and temp is not None and temp == temp:
+            sensors.setdefault(sensor, []).append((ts, arrived, reading, temp))
+        greatest = max(ts, greatest or 0)
+    for sensor, own in sensors.items():
+        last, timer = 0.0, None
+        for ts, _, reading, temp in sorted(own):
+            if timer and ts > timer[1]:
+                expected.append((timer[0], sensor, timer[1] * 1_000_000))
+                timer = None
+            timer = None if temp < last else (reading, ts + 10) if temp > last and not timer else timer
+            last = temp
+        expected += [(timer[0], sensor, timer[1] * 1_000_000)] if timer else []
+    assert_same_rows(spark_rows(carried.rise_alert_stream(spark, odd_dir, slices=slices, target_rows=target_rows)), expected)
