@@ -16,7 +16,7 @@ Only associative summaries are used (min, max, sum, max/min of structs for
 (redeliveries) share key, chunk and order, so they sit next to each other
 inside a chunk and can be dropped there without a separate shuffle.
 
-The chunk width is chosen from the data so that the hottest key has about
+Chunk borders are quantiles of the order's clock, chosen so that the hottest key has about
 ``target_rows`` rows per chunk: the summary then has at most one row per
 (key, chunk), a bounded number for the hottest key, and at most one row per
 input row for the coldest.
@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql.types import TimestampType
 
 CHUNK = "_chunk"
+SEGMENTS = 32  # quantiles that chunk borders are taken from
 
 _AGG = {"min": F.min, "max": F.max, "sum": F.sum, "count": F.count}
 # How the chunk totals of earlier chunks combine into a carry.
@@ -54,29 +55,45 @@ def clock_number(df: DataFrame, clock: str) -> Column:
     return F.col(clock)
 
 
-def chunk_width(
+def chunk_number(
     df: DataFrame,
     keys: list[str],
     clock: str,
     target_rows: int = 1_000_000,
     min_chunks: int = 1,
     hot_share: float = 1 / 3,
-) -> int:
-    """Clock width of a chunk such that a key holding ``hot_share`` of all rows has
-    about ``target_rows`` rows per chunk (assuming its rows spread over the clock's
-    range); without keys the whole table is the one key.
-
-    One pass over the clock column with partial aggregation and no shuffle; it
-    returns three numbers to the driver.
+) -> Column:
+    """The chunk of a row, from borders that share out the rows evenly, so that a few
+    far-off clock values don't matter. There are enough chunks for a key holding
+    ``hot_share`` of all rows to have about ``target_rows`` in each, and no key has more than
+    ``target_rows / hot_share``; without keys the whole table is the one key.
+
+    The borders are up to ``SEGMENTS`` quantiles of the clock; more chunks than that cut each
+    segment between two quantiles evenly. One pass with partial aggregation returns
+    the quantiles to the driver.
     """
     t = clock_number(df, clock)
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.min(t).alias("lo"), F.max(t).alias("hi")).first()
-    if row is None or not row["n"] or row["lo"] is None:
-        return 1
-    busiest = row["n"] * (hot_share if keys else 1.0)
-    span = int(row["hi"]) - int(row["lo"]) + 1
-    chunks = max(math.ceil(busiest / max(1, target_rows)), min_chunks, 1)
-    return max(1, math.ceil(span / chunks))
+    places = [i / (4 * SEGMENTS) for i in range(4 * SEGMENTS + 1)]
+    places[0], places[-1] = 0.0005, 0.9995  # what lies beyond belongs to the first and the last chunk
+    n, grid = df.agg(F.count(F.lit(1)), F.percentile_approx(t, places, 10_000)).first()
+    chunks = max(math.ceil(n * (hot_share if keys else 1.0) / max(1, target_rows)), min_chunks, 1)
+    if chunks == 1 or grid is None:
+        return F.lit(0).cast("bigint")
+    segments = min(chunks, SEGMENTS)
+    borders = sorted({int(grid[round(i * 4 * SEGMENTS / segments)]) for i in range(segments + 1)})
+    parts = math.ceil(chunks / segments)
+
+    def within(low: int, high: int) -> Column:
+        """The chunk of a row between two of the borders."""
+        if high - low > 1:
+            middle = (low + high) // 2
+            return F.when(t < borders[middle], within(low, middle)).otherwise(within(middle, high))
+        if parts == 1:
+            return F.lit(low)
+        width = math.ceil((borders[high] - borders[low] + 1) / parts)
+        return low * parts + F.least(F.greatest(F.floor((t - borders[low]) / width), F.lit(0)), F.lit(parts - 1))
+
+    return F.when(t.isNotNull(), within(0, max(1, len(borders) - 1)).cast("bigint")) if len(borders) > 1 else F.lit(0).cast("bigint")
 
 
 @dataclass
@@ -104,10 +121,8 @@ class OrderedKeys:
     def sized(
         cls, df: DataFrame, keys: list[str], order: list[str], target_rows: int = 1_000_000, min_chunks: int = 1
     ) -> "OrderedKeys":
-        """Chunks sized from the data (see ``chunk_width``)."""
-        is_ts = isinstance(df.schema[order[0]].dataType, TimestampType)
-        width = chunk_width(df, keys, order[0], target_rows, min_chunks)
-        return cls.by_clock(keys, order, width, is_ts)
+        """Chunks sized from the data (see ``chunk_number``)."""
+        return cls(list(keys), list(order), chunk_number(df, keys, order[0], target_rows, min_chunks))
 
     # -- windows -------------------------------------------------------------
     def window(self) -> Window:

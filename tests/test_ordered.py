@@ -8,7 +8,7 @@ import math
 from hypothesis import HealthCheck, given, settings, strategies as st
 from pyspark.sql import functions as F
 
-from calora.operators.ordered import OrderedKeys
+from calora.operators.ordered import CHUNK, OrderedKeys
 
 ROW = st.tuples(
     st.sampled_from(["a", "b", "hot"]),
@@ -61,3 +61,15 @@ def test_prefix_and_lookback_match_brute_force(spark, rows, width, copies):
         assert (g[0] is None and w[0] is None) or math.isclose(g[0], w[0]), (rid, g, w)
         assert (g[1] is None and w[1] is None) or math.isclose(g[1], w[1]), (rid, g, w)
         assert g[2] == w[2] and g[3] == w[3], (rid, g, w)
+
+
+def test_one_far_off_clock_leaves_chunks_near_their_target(spark):
+    # Made-up clocks: seconds of a day, one key with a third of the rows, one value in milliseconds and one of long ago.
+    df = spark.range(30_000).selectExpr("id rid", "if(id % 3 = 0, 'hot', concat('k', id % 500)) k", "case when id = 7 then 1772409600000 when id = 8 then 1 when id = 9 then null else 1772409600 + id end t")
+    for target, sizes in ((1_000, (10, 1_500)), (50, (200, 120))):
+        seq = OrderedKeys.sized(df, ["k"], ["t", "rid"], target)
+        found = seq.with_chunk(df).where("k = 'hot'").groupBy(CHUNK).count().toPandas()
+        assert len(found) >= sizes[0] and found["count"].max() <= sizes[1]
+        kept = seq.with_chunk(df).orderBy("t", "rid").select(CHUNK).toPandas()[CHUNK]
+        assert kept.iloc[1:].is_monotonic_increasing and kept.isna().sum() == 1
+        assert seq.position(df).groupBy("k").agg(F.max("pos").alias("last"), F.count("*").alias("n")).where("last <> n").count() == 0
