@@ -75,7 +75,7 @@ def chunk_number(
     t = clock_number(df, clock)
     places = [i / (4 * SEGMENTS) for i in range(4 * SEGMENTS + 1)]
     places[0], places[-1] = 0.0005, 0.9995  # what lies beyond belongs to the first and the last chunk
-    n, grid = df.agg(F.count(F.lit(1)), F.percentile_approx(t, places, 10_000)).first()
+    n, grid = df.agg(F.count(F.lit(1)), F.percentile_approx(t, places, 2_000)).first()
     chunks = max(math.ceil(n * (hot_share if keys else 1.0) / max(1, target_rows)), min_chunks, 1)
     if chunks == 1 or grid is None:
         return F.lit(0).cast("bigint")
