@@ -67,18 +67,6 @@ def replay_with_restart(
         _run_until_done(build(replay.stream(spark, schema, arrived)), checkpoint)
 
 
-def checkpointed_count_restart(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
-    """Readings per sensor from a replayed stream stopped and restarted from its checkpoint."""
-    folder = run_folder(spark, "checkpointed_count_restart")
-    table = KeyedDeltaTable(f"{folder}/table", ["sensor_id"], ["num"])
-
-    def build(stream: DataFrame) -> DataStreamWriter:
-        return jobs.keyed_counts(jobs.distinct_readings(stream), ["sensor_id"], table, "num")
-
-    replay_with_restart(spark, readings(spark, data_dir), "arrived_at", READINGS_SCHEMA, folder, build, f"{folder}/checkpoint", slices)
-    return table.read(spark, "sensor_id string, num bigint")
-
-
 def count_table_upsert(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
     """Keep ``sensor_counts`` current: sensors seen in the stream get their reading count."""
     folder = run_folder(spark, "count_table_upsert")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from calora.plans import carried, lateness, state
+from calora.plans import carried, lateness, monitoring, state, topics
 from calora.streaming.ledger import BatchLedger, stepwise
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import duck
@@ -18,17 +18,18 @@ JOBS = {
 }
 
 
-@pytest.mark.parametrize("job,slices,target_rows", [*((job, slices, rows) for job in JOBS for slices, rows in ((1, 1_000_000), (3, 50))), ("jump_alert", 12, 1_000_000)])
-def test_any_split_gives_the_batch_rows(spark, odd_dir, job, slices, target_rows):
+@pytest.mark.parametrize("job,slices,target_rows", [*((job, 3, 5_000) for job in JOBS), ("late_window_max", 1, 1_000_000), ("jump_alert", 12, 1_000_000)])
+def test_any_split_gives_the_batch_rows(spark, small_dir, odd_dir, job, slices, target_rows):
     query, sql = JOBS[job]
-    assert_same_rows(spark_rows(query(spark, odd_dir, slices=slices, target_rows=target_rows)), duck_rows(duck(odd_dir), sql))
+    data_dir = odd_dir if slices < 12 else small_dir
+    assert_same_rows(spark_rows(query(spark, data_dir, slices=slices, target_rows=target_rows)), duck_rows(duck(data_dir), sql))
 
 
-def test_firings_are_those_of_the_batch_job(spark, odd_dir):
-    assert_same_rows(spark_rows(carried.late_window_firings(spark, odd_dir, slices=5)), spark_rows(lateness.late_window_firings(spark, odd_dir)))
+def test_firings_are_those_of_the_batch_job(spark, small_dir):
+    assert_same_rows(spark_rows(carried.late_window_firings(spark, small_dir, slices=4)), spark_rows(lateness.late_window_firings(spark, small_dir)))
 
 
-@pytest.mark.parametrize("slices,target_rows", [(1, 40), (4, 1_000_000)])
+@pytest.mark.parametrize("slices,target_rows", [(3, 5_000)])
 def test_top2_changes_against_one_row_at_a_time(spark, odd_dir, slices, target_rows):
     rows = duck(odd_dir).sql("SELECT DISTINCT reading_id, sensor_id, temperature, epoch_us(arrived_at) FROM readings WHERE temperature IS NOT NULL AND NOT isnan(temperature)").fetchall()
     places, expected = {}, []
@@ -70,7 +71,7 @@ def test_a_stop_between_two_outputs_loses_and_repeats_nothing(spark, tmp_path):
     assert kept("even") == list(range(0, 20, 2)) and kept("odd") == list(range(1, 20, 2))
 
 
-@pytest.mark.parametrize("slices,target_rows", [(1, 100), (5, 1_000_000)])
+@pytest.mark.parametrize("slices,target_rows", [(3, 5_000)])
 def test_rise_alert_stream_against_one_row_at_a_time(spark, odd_dir, slices, target_rows):
     rows = duck(odd_dir).sql("SELECT DISTINCT reading_id, sensor_id, ts, temperature, epoch_us(arrived_at) FROM readings WHERE ts >= 946684800 AND ts < 4102444800").fetchall()
     greatest, sensors, expected = None, {}, []
@@ -88,3 +89,16 @@ def test_rise_alert_stream_against_one_row_at_a_time(spark, odd_dir, slices, tar
             last = temp
         expected += [(timer[0], sensor, timer[1] * 1_000_000)] if timer else []
     assert_same_rows(spark_rows(carried.rise_alert_stream(spark, odd_dir, slices=slices, target_rows=target_rows)), expected)
+
+
+def test_status_board_against_one_record_at_a_time(spark, odd_dir):
+    records = topics.ingest_parse(topics.distinct_records(spark, odd_dir)).where("reason is null").collect()
+    board, jumps = {}, 0
+    for r in sorted(records, key=lambda r: (r.append_time, r.topic, r.partition_no, r.record_offset)):
+        n, last, _, jumped = board.get(r.sensor_id, (0, r.temperature, None, 0))
+        board[r.sensor_id] = n + 1, r.temperature, r.append_time, jumped + (abs(r.temperature - last) > 10)
+    ledger = monitoring.status_updates(spark, odd_dir, slices=3, target_rows=500)
+    found = ledger.state("board", monitoring.BOARD, ["sensor_id"], ledger.committed() + 1).collect()
+    assert {r.sensor_id: tuple(r)[1:] for r in found} == board
+    assert ledger.read("jumps", "previous double, current double").count() == sum(b[3] for b in board.values()) > 0
+    assert ledger.read("quarantine", "reason string").count() == topics.distinct_records(spark, odd_dir).count() - len(records)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from calora.operators.fold import MinTempMaxTs, fold_stream
-from calora.plans import functions, lateness, routing, state, streams
+from calora.plans import carried, functions, lateness, routing, state, streams
 from calora.plans.common import usable_temperature
 from calora.session import run_folder
 from calora.sinks import relational
@@ -68,7 +68,7 @@ def test_jdbc_merge_upsert_with_embedded_database(spark, tmp_path):
 
 @pytest.mark.parametrize("slices", [1, 3, 5])
 def test_count_restart_any_split(spark, small_dir, slices):
-    got = spark_rows(streams.checkpointed_count_restart(spark, small_dir, slices=slices))
+    got = spark_rows(carried.checkpointed_count_restart(spark, small_dir, slices=slices))
     assert_same_rows(got, duck_rows(duck(small_dir), streams.CHECKPOINTED_COUNT_RESTART_SQL))
 
 
