@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import heapq
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -102,7 +103,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, trees: int = 2,
 
     Each query searches ``share`` of the forest's leaves, whatever the size of the table. The planes come from about
     ``sample`` vectors; all vectors are indexed. A query never finds its own id. Equal distances rank by id. Vectors
-    that are null, zero or not finite take no part, nor do those whose length differs from the first sampled one's.
+    that are null, zero or not finite take no part, nor do those whose length isn't the most frequent one in the sample.
     Repeated rows count once; a query id with several vectors searches with the least of them.
 
     Equal vectors are compared once and keep their ``k + 1`` smallest ids, which is all that any result can hold.
@@ -114,7 +115,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, trees: int = 2,
     rows = vectors.where(drawn).select("vector").distinct().toArrow()["vector"].to_pylist() or [r.vector for r in vectors.select("vector").limit(1).collect()]
     if not rows:
         return spark.createDataFrame([], empty)
-    dimension = max(map(len, rows))
+    dimension = max(Counter(map(len, rows)).items(), key=lambda found: found[::-1])[0]
     vectors, queries = (t.where(F.size("vector") == dimension) for t in (vectors, queries))
     forest = spark.sparkContext.broadcast(grow(np.array(sorted(r for r in rows if len(r) == dimension), np.float32), trees, depth))
     blocks = math.ceil(total / (block << depth))

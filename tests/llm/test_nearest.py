@@ -50,3 +50,10 @@ def test_few_or_no_vectors(spark):
     assert nearest(spark.createDataFrame([], SCHEMA), spark.createDataFrame([], SCHEMA)).count() == 0
     one = spark.createDataFrame([(0, [1.0, 2.0]), (1, [1.0, 3.0])], SCHEMA)
     assert found(nearest(one, one)) == {0: [(1, 1.0)], 1: [(0, 1.0)]}
+
+
+def test_one_longer_vector_changes_nothing_for_the_others(spark):
+    draw = np.random.default_rng(5)
+    rows = [(i, [float(x) for x in draw.integers(-2, 3, 3)] + [1.0]) for i in range(50)]
+    table = spark.createDataFrame([*rows, (99, [1.0] * 5)], SCHEMA)
+    assert found(nearest(table, table, k=3, depth=2, share=1.0)) == brute_force(rows, rows, 3)
