@@ -47,7 +47,8 @@ def test_user_mean_is_callable_from_sql(spark, small_dir):
 
 
 def test_byte_order_mark_survives_a_csv_file(spark, tmp_path):
-    rows = [("﻿sensor_1", 1), ("sensor_1", 2)]
+    # Ids made up for the test: one begins with a byte-order mark.
+    rows = [("\ufeffsensor_1", 1), ("sensor_1", 2)]
     write_csv(spark.createDataFrame(rows, "id string, count bigint").coalesce(1), f"{tmp_path}/csv", quote_all=True)
     assert sorted(map(tuple, read_csv(spark, f"{tmp_path}/csv", "id string, count bigint").collect())) == sorted(rows)
 
