@@ -9,9 +9,11 @@ clean documents hold too, but singly.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,41 +28,60 @@ _SPELT = r"(^|\s)\S(\s\S){3,}(\s|$)"
 _SPELT_RUN = re.compile(r"(?<!\S)\S(?:\s\S){3,}(?!\S)")
 
 
+@cache
+def _letters() -> np.ndarray:
+    """Every code point that is a letter or digit by itself, 0 for all others."""
+    return np.array([c if chr(c).isalnum() else 0 for c in range(sys.maxunicode + 1)], np.uint32)
+
+
 def codes(words: list[str]) -> np.ndarray:
     """Letters and digits as numbers, a row a word of at most ``WIDTH`` characters, 0 for all else."""
-    table = np.array(words, f"U{WIDTH}").view(np.uint32).reshape(len(words), WIDTH)
-    known, at = np.unique(table, return_inverse=True)
-    return np.array([c if c and chr(c).isalnum() else 0 for c in known.tolist()], np.uint32)[at].reshape(table.shape)
+    return _letters()[np.array(words, f"U{WIDTH}").view(np.uint32).reshape(len(words), WIDTH)]
 
 
 def kernel(words: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
-    """Shared subsequences of ``ORDER`` letters, weighted by ``DECAY`` for every gap in either string."""
-    n, (m, width) = len(words), landmarks.shape
-    total = np.zeros((n, m), np.float32)
-    ends = np.zeros((ORDER, n, m, width), np.float32)  # by length less 1: sequences that end at a landmark's letter, decayed since
-    for column in words.T:
-        same = (column[:, None, None] == landmarks) & (column != 0)[:, None, None]
-        if not same.any():
-            ends *= DECAY
-            continue
-        new = [same.astype(np.float32)]
-        for k in range(1, ORDER):
-            before = np.zeros((n, m), np.float32)
-            grown = np.zeros_like(new[0])
-            for j in range(width):
-                grown[:, :, j] = before
-                before = before * DECAY + ends[k - 1, :, :, j]
-            new.append(grown * same)
-        total += new[-1].sum(2)
-        for k in range(ORDER):
-            ends[k] = ends[k] * DECAY + new[k]
+    """Subsequences of ``ORDER`` letters that each word shares with the landmark in the same row, weighted by ``DECAY`` for every gap in either."""
+    used = np.flatnonzero(words.any(0))
+    words, landmarks = np.ascontiguousarray(words.T[: used[-1] + 1 if len(used) else 0]), np.ascontiguousarray(landmarks.T)
+    total = np.zeros(landmarks.shape[1], np.float32)
+    ends = np.zeros((ORDER, *landmarks.shape), np.float32)  # by length less 1: sequences that end at a landmark's letter, decayed since
+    for column in words:
+        same = ((column == landmarks) & (column != 0)).astype(np.float32)
+        new = [same]
+        for shorter in ends[:-1]:
+            before, grown = np.zeros_like(total), np.empty_like(same)
+            for j, ending in enumerate(shorter):
+                grown[j] = before
+                before *= DECAY
+                before += ending
+            grown *= same
+            new.append(grown)
+        total += new[-1].sum(0)
+        ends *= DECAY
+        for held, more in zip(ends, new):
+            held += more
     return total
 
 
+def _letter_sets(words: np.ndarray) -> np.ndarray:
+    """The letters of each word as 64 bits; letters may share a bit."""
+    return np.bitwise_or.reduce(np.where(words > 0, np.uint64(1) << (words % 64).astype(np.uint64), np.uint64(0)), axis=1)
+
+
 def likeness(words: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
-    """The kernel as a share of each landmark's own value, at most 1, so that long words don't add up."""
-    own = np.array([kernel(x[None], x[None])[0, 0] for x in landmarks], np.float32)
-    return np.minimum(kernel(words, landmarks) / np.maximum(own, 1e-6), 1)
+    """The kernel of every word and landmark as a share of the landmark's own value, at most 1, so that long words don't add up.
+
+    Most words lack letters that any sequence of a landmark needs; only the other pairs are compared.
+    """
+    out = np.zeros((len(words), len(landmarks)), np.float32)
+    own, letters = np.maximum(kernel(landmarks, landmarks), 1e-6), _letter_sets(landmarks)
+    needed = np.bitwise_count(letters).astype(int) - ((landmarks > 0).sum(1) - ORDER)
+    word, landmark = np.nonzero(np.bitwise_count(_letter_sets(words)[:, None] & letters) >= needed)
+    order = np.argsort((words > 0).sum(1)[word], kind="stable")  # short words together, as the longest sets the steps
+    for at in np.array_split(order, len(order) // 4096 + 1):
+        w, m = word[at], landmark[at]
+        out[w, m] = np.minimum(kernel(words[w], landmarks[m]) / own[m], 1)
+    return out
 
 
 _LIMIT = float(np.log(0.7 / 0.3))
@@ -82,12 +103,8 @@ class Model:
         if not len(self.landmarks) or not words:
             return out
         table = codes(words)
-        shared = np.zeros(len(words), np.int8)
-        for landmark in self.landmarks:
-            shared = np.maximum(shared, sum((table == c).any(1).astype(np.int8) * k for c, k in Counter(landmark[landmark > 0].tolist()).items()))
-        at = np.flatnonzero(shared >= ORDER)  # all others share no sequence with any landmark
-        for part in np.array_split(at, len(at) // 1024 + 1):
-            out[part] += likeness(table[part], self.landmarks) @ self.weights
+        for a in range(0, len(words), 4096):
+            out[a : a + 4096] += likeness(table[a : a + 4096], self.landmarks) @ self.weights
         return out
 
     def score(self, worst: np.ndarray, share: np.ndarray) -> np.ndarray:
@@ -188,7 +205,8 @@ def train(texts: list[str], toxic: np.ndarray) -> Model:
         model = Model(np.empty((0, 7), np.uint32), np.empty(0, np.float32), 0.0, 1.0, float(np.log(share / (1 - share))))
         return _with_limits(model, texts, words, toxic) if toxic.any() else model
     landmarks = codes(strings)[:, :7]
-    bad = sorted({w[:WIDTH] for x, y in zip(words, toxic) if y for w in x if any(s in w[:WIDTH] for s in strings)})
+    bad = pa.array(sorted({w[:WIDTH] for x, y in zip(words, toxic) if y for w in x}), pa.string())
+    bad = bad.filter(pc.match_substring_regex(bad, "|".join(map(re.escape, strings)))).to_pylist()
     good = sorted({w[:WIDTH] for x, y in zip(words, toxic) if not y for w in x})
     gram = likeness(landmarks, landmarks).astype(np.float64)
     value, vector = np.linalg.eigh((gram + gram.T) / 2 + 1e-3 * np.eye(len(gram)))
