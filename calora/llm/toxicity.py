@@ -68,20 +68,24 @@ def _letter_sets(words: np.ndarray) -> np.ndarray:
     return np.bitwise_or.reduce(np.where(words > 0, np.uint64(1) << (words % 64).astype(np.uint64), np.uint64(0)), axis=1)
 
 
-def likeness(words: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
-    """The kernel of every word and landmark as a share of the landmark's own value, at most 1, so that long words don't add up.
+def likeness(words: np.ndarray, landmarks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The kernel as a share of each landmark's own value, at most 1, so that long words don't add up.
 
-    Most words lack letters that any sequence of a landmark needs; only the other pairs are compared.
+    Returns a word's row, a landmark's row and their value for all pairs above 0. Most words lack letters that any
+    sequence of a landmark needs; only the other pairs are compared.
     """
-    out = np.zeros((len(words), len(landmarks)), np.float32)
     own, letters = np.maximum(kernel(landmarks, landmarks), 1e-6), _letter_sets(landmarks)
     needed = np.bitwise_count(letters).astype(int) - ((landmarks > 0).sum(1) - ORDER)
-    word, landmark = np.nonzero(np.bitwise_count(_letter_sets(words)[:, None] & letters) >= needed)
-    order = np.argsort((words > 0).sum(1)[word], kind="stable")  # short words together, as the longest sets the steps
-    for at in np.array_split(order, len(order) // 4096 + 1):
-        w, m = word[at], landmark[at]
-        out[w, m] = np.minimum(kernel(words[w], landmarks[m]) / own[m], 1)
-    return out
+    found = [(np.empty(0, int), np.empty(0, int), np.empty(0, np.float32))]
+    for first in range(0, len(words), 4096):
+        some = words[first : first + 4096]
+        word, landmark = np.nonzero(np.bitwise_count(_letter_sets(some)[:, None] & letters) >= needed)
+        order = np.argsort((some > 0).sum(1)[word], kind="stable")  # short words together, as the longest sets the steps
+        for at in np.array_split(order, len(order) // 4096 + 1):
+            w, m = word[at], landmark[at]
+            value = np.minimum(kernel(some[w], landmarks[m]) / own[m], 1)
+            found.append((first + w[value > 0], m[value > 0], value[value > 0]))
+    return tuple(np.concatenate(x) for x in zip(*found))
 
 
 _LIMIT = float(np.log(0.7 / 0.3))
@@ -99,13 +103,10 @@ class Model:
 
     def margins(self, words: list[str]) -> np.ndarray:
         """The machine's margin for each word of at most ``WIDTH`` characters."""
-        out = np.full(len(words), self.bias, np.float32)
         if not len(self.landmarks) or not words:
-            return out
-        table = codes(words)
-        for a in range(0, len(words), 4096):
-            out[a : a + 4096] += likeness(table[a : a + 4096], self.landmarks) @ self.weights
-        return out
+            return np.full(len(words), self.bias, np.float32)
+        word, landmark, value = likeness(codes(words), self.landmarks)
+        return self.bias + np.bincount(word, value * self.weights[landmark], len(words))
 
     def score(self, worst: np.ndarray, share: np.ndarray) -> np.ndarray:
         """From 0 to 1; 0.7 where the worst word or the share of suspicious words is at its limit."""
@@ -194,6 +195,13 @@ def _telling(texts: list[set[str]], toxic: np.ndarray) -> list[str]:
     return chosen
 
 
+def _table(found: tuple[np.ndarray, np.ndarray, np.ndarray], rows: int, columns: int) -> np.ndarray:
+    row, column, value = found
+    out = np.zeros((rows, columns))
+    out[row, column] = value
+    return out
+
+
 def train(texts: list[str], toxic: np.ndarray) -> Model:
     """The model of labelled texts. Without telling strings or beginnings of words every score is the toxic share."""
     distinct = {t: bool(y) for t, y in zip(texts, toxic)}
@@ -208,16 +216,19 @@ def train(texts: list[str], toxic: np.ndarray) -> Model:
     bad = pa.array(sorted({w[:WIDTH] for x, y in zip(words, toxic) if y for w in x}), pa.string())
     bad = bad.filter(pc.match_substring_regex(bad, "|".join(map(re.escape, strings)))).to_pylist()
     good = sorted({w[:WIDTH] for x, y in zip(words, toxic) if not y for w in x})
-    gram = likeness(landmarks, landmarks).astype(np.float64)
+    gram = _table(likeness(landmarks, landmarks), len(landmarks), len(landmarks))
     value, vector = np.linalg.eigh((gram + gram.T) / 2 + 1e-3 * np.eye(len(gram)))
     root = vector @ np.diag(np.maximum(value, 1e-3) ** -0.5) @ vector.T  # maps kernel values to the landmarks' own space
-    features = lambda some: np.concatenate([likeness(codes(some[a : a + 1024]), landmarks) for a in range(0, len(some), 1024)]) @ root
-    positive, hard = features(bad), good[:: max(1, len(good) // 4000)]
-    model = None
+    positive = _table(likeness(codes(bad), landmarks), len(bad), len(landmarks)) @ root
+    word, landmark, value = likeness(codes(good), landmarks)
+    hard = np.zeros(len(good), bool)  # the clean words to learn from: some of all, then those that look worst
+    hard[:: max(1, len(good) // 4000)] = True
     for _ in range(3):
-        table = np.concatenate([positive, features(hard)])
-        side = np.concatenate([np.ones(len(bad)), -np.ones(len(hard))])
-        cost = np.where(side > 0, 0.5 / len(bad), 0.5 / len(hard))
+        held, row = hard[word], np.cumsum(hard) - 1
+        negative = _table((row[word[held]], landmark[held], value[held]), hard.sum(), len(landmarks)) @ root
+        table = np.concatenate([positive, negative])
+        side = np.concatenate([np.ones(len(bad)), -np.ones(len(negative))])
+        cost = np.where(side > 0, 0.5 / len(bad), 0.5 / max(1, len(negative)))
         table = np.column_stack([table, np.ones(len(table))])
         w, ridge = np.zeros(table.shape[1]), 1e-4 * np.eye(table.shape[1])
         for _ in range(30):  # squared hinge loss: least squares over the rows within the margin, until they stay the same
@@ -226,8 +237,8 @@ def train(texts: list[str], toxic: np.ndarray) -> Model:
             w = np.linalg.solve(own.T @ table[near] + ridge, own.T @ side[near])
         w, b = w[:-1], w[-1]
         model = Model(landmarks, (root @ w).astype(np.float32), float(b))
-        margin = model.margins(good)
-        hard = sorted({*hard, *(good[k] for k in np.argsort(-margin)[:2000])})
+        margin = np.bincount(word, value * model.weights[landmark], len(good))
+        hard[np.argsort(-margin, kind="stable")[:2000]] = True
     return _with_limits(model, texts, words, toxic)
 
 
