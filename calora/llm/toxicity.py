@@ -165,7 +165,7 @@ def _stems(texts: list[set[str]], toxic: np.ndarray) -> tuple[str, ...]:
 def _cut(signal: np.ndarray, toxic: np.ndarray) -> tuple[float, int]:
     """The limit that parts toxic texts from clean ones best, and what it gains."""
     order = np.argsort(-signal, kind="stable")
-    gain = np.cumsum(np.where(toxic[order], 1, -2))  # a clean document lost costs as much as two toxic ones missed
+    gain = np.cumsum(np.where(toxic[order], 1, -10))  # clean documents are many times as frequent among all as among the labelled ones drawn
     gain[:-1][signal[order][:-1] == signal[order][1:]] = -len(signal)
     best = int(np.argmax(gain))
     below = signal[order[best + 1]] if best + 1 < len(order) else signal[order[best]] - 1
@@ -203,15 +203,23 @@ def _table(found: tuple[np.ndarray, np.ndarray, np.ndarray], rows: int, columns:
 
 
 def train(texts: list[str], toxic: np.ndarray) -> Model:
-    """The model of labelled texts. Without telling strings or beginnings of words every score is the toxic share."""
+    """The model of labelled texts. Without telling strings or beginnings of words every score is the toxic share.
+
+    Words are learned from two thirds of the texts and the limits from the others, whose words are as new to the model as
+    those of any document to come. If there are fewer than three toxic texts, all set the limits.
+    """
     distinct = {t: bool(y) for t, y in zip(texts, toxic)}
     texts, toxic = list(distinct), np.array(list(distinct.values()), bool)
+    aside = np.where(toxic, np.cumsum(toxic), np.cumsum(~toxic)) % 3 == 0
+    limits = (texts, toxic) if not toxic[aside].any() else ([t for t, out in zip(texts, aside) if out], toxic[aside])
+    if toxic[aside].any():
+        texts, toxic = [t for t, out in zip(texts, aside) if not out], toxic[~aside]
     words = [set(t.lower().split()) for t in texts]
     share = np.clip(toxic.mean() if len(toxic) else 0.0, 0.001, 0.5)
     strings = _telling([{w[:WIDTH] for w in x} for x in words], toxic) if toxic.any() else []
     if not strings:
         model = Model(np.empty((0, 7), np.uint32), np.empty(0, np.float32), 0.0, 1.0, float(np.log(share / (1 - share))))
-        return _with_limits(model, texts, words, toxic) if toxic.any() else model
+        return _with_limits(replace(model, stems=_stems(words, toxic)), *limits) if toxic.any() else model
     landmarks = codes(strings)[:, :7]
     bad = pa.array(sorted({w[:WIDTH] for x, y in zip(words, toxic) if y for w in x}), pa.string())
     bad = bad.filter(pc.match_substring_regex(bad, "|".join(map(re.escape, strings)))).to_pylist()
@@ -239,12 +247,11 @@ def train(texts: list[str], toxic: np.ndarray) -> Model:
         model = Model(landmarks, (root @ w).astype(np.float32), float(b))
         margin = np.bincount(word, value * model.weights[landmark], len(good))
         hard[np.argsort(-margin, kind="stable")[:2000]] = True
-    return _with_limits(model, texts, words, toxic)
+    return _with_limits(replace(model, stems=_stems(words, toxic)), *limits)
 
 
-def _with_limits(model: Model, texts: list[str], words: list[set[str]], toxic: np.ndarray) -> Model:
+def _with_limits(model: Model, texts: list[str], toxic: np.ndarray) -> Model:
     """``model`` with its limit for the worst word, and with suspicious words if their share tells more toxic texts."""
-    model = replace(model, stems=_stems(words, toxic))
     worst, share = np.concatenate([signals(model, pa.array(texts[a : a + 500], pa.string())) for a in range(0, len(texts), 500)], axis=1)
     left = np.ones(len(texts), bool)
     if len(model.landmarks):
