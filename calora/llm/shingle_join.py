@@ -66,16 +66,17 @@ def shingle_frequencies(docs: DataFrame, size: int) -> np.ndarray:
         for batch in batches:
             for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts")):
                 total += np.frombuffer(counts.as_buffer(), np.uint16)
-        yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "counts": [total.tobytes()]})
+        yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "counts": [np.minimum(total, 2**32 - 1).astype(np.uint32).tobytes()]})
 
     rows = docs.select("text").mapInArrow(count, "part int, counts binary")
-    merged = np.zeros(COUNTERS, np.int64)
+    merged = np.zeros(COUNTERS, np.uint32)
     for row in rows.groupBy("part").applyInArrow(merge, "part int, counts binary").toLocalIterator():
-        merged[row.part : row.part + _PART] = np.frombuffer(row.counts, np.int64)
+        merged[row.part : row.part + _PART] = np.frombuffer(row.counts, np.uint32)
     mean = max(256, int(merged.mean()))
-    merged *= 256  # in place, as the counters take much of the driver's memory
-    merged //= mean
-    return np.minimum(merged, 65535, out=merged).astype(np.uint16)
+    scaled = np.empty(COUNTERS, np.uint16)
+    for part in range(0, COUNTERS, _PART):  # in parts, as the counters take much of the driver's memory
+        scaled[part : part + _PART] = np.minimum(merged[part : part + _PART].astype(np.int64) * 256 // mean, 65535)
+    return scaled
 
 
 def _orders(tokens: np.ndarray, frequency: np.ndarray, orders: int) -> list[np.ndarray]:
@@ -125,8 +126,12 @@ def _sets_of(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
     return docs.select("text").mapInArrow(pick, "node bigint, tokens array<bigint>").join(nodes, "node", "left_semi").dropDuplicates(["node"])
 
 
-def _linked(pairs: DataFrame, info: DataFrame, sets: DataFrame, percent: int, orders: int) -> DataFrame:
-    """Those of the pairs (a, b) that pass every order's filter and whose whole sets are similar enough."""
+def _linked(docs: DataFrame, pairs: DataFrame, info: DataFrame, size: int, percent: int, orders: int) -> DataFrame:
+    """Those of the pairs (a, b) that pass every order's filter and whose whole sets are similar enough.
+
+    Whole sets take as much room as the texts, so only those of pairs that pass are built. They are dealt out by node once,
+    for both sides of the pairs.
+    """
 
     def side(table: DataFrame, name: str) -> DataFrame:
         return table.select(*[F.col(c).alias(name if c == "node" else f"{c}_{name}") for c in table.columns])
@@ -135,7 +140,9 @@ def _linked(pairs: DataFrame, info: DataFrame, sets: DataFrame, percent: int, or
     passed = passed.where(100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b"))
     for k in range(1, orders):
         passed = passed.where(F.arrays_overlap(f"prefix_{k}_a", f"prefix_{k}_b"))
-    both = passed.select("a", "b").join(side(sets, "a"), "a").join(side(sets, "b"), "b")
+    passed = cut(passed.select("a", "b"))
+    sets = _sets_of(docs, passed.select(F.explode(F.array("a", "b")).alias("node")).distinct(), size)
+    both = passed.join(side(sets, "a"), "a").join(side(sets, "b"), "b")
     shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
     return both.where(100 * shared >= percent * (F.size("tokens_a") + F.size("tokens_b") - shared)).select("a", "b")
 
@@ -158,11 +165,10 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, ord
     shared = stored(postings.join(ends, "token").distinct(), "shared-shingles")
     nodes = shared.select("node").distinct()
     info = stored(profiles.join(nodes, "node", "left_semi").drop("doc_id", "prefix_0").dropDuplicates(["node"]), "prefixes")
-    sets = stored(_sets_of(docs, info.select("node"), size), "shingle-sets")
 
     stars = shared.select("node", F.explode(F.array("low", "high")).alias("other")).where("node <> other")
     tried = cut(stars.select(*_pair(F.col("node"), F.col("other"))).distinct())
-    links = cut(_linked(tried, info, sets, percent, orders))
+    links = cut(_linked(docs, tried, info, size, percent, orders))
     groups = connected_components(links)
 
     def labelled(groups: DataFrame) -> DataFrame:
@@ -174,7 +180,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, ord
     one = left.select("token", F.col("node").alias("a"), F.col("component").alias("component_a"))
     other = left.select("token", F.col("node").alias("b"), F.col("component").alias("component_b"))
     rest = one.join(other, "token").where("a < b and component_a <> component_b").select("a", "b").distinct().join(tried, ["a", "b"], "left_anti")
-    groups = connected_components(links.union(_linked(rest, info, sets, percent, orders)))
+    groups = connected_components(links.union(_linked(docs, rest, info, size, percent, orders)))
 
     group = F.when(F.col("n_shingles") > 0, F.coalesce("component", "node"))
     members = profiles.select("doc_id", "n_shingles", "node").join(groups, "node", "left").select("doc_id", "n_shingles", group.alias("group"))
