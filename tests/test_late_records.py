@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from calora.plans import streams, topics
 from calora.sources.tables import readings
 from calora.streaming import jobs
+from calora.streaming.ledger import once
 
 
 def test_records_hours_behind_count_once(spark, tmp_path):
@@ -39,3 +42,19 @@ def test_payloads_of_any_length_of_seconds(spark):
     assert [r.reason is None for r in topics.ingest_parse(df).orderBy("record_offset").collect()] == [False, False, True]
     with pytest.raises(Exception, match="malformed payload"):
         topics.parse_records(df.withColumn("payload", F.lit("x")), strict=True).count()
+
+
+def test_batches_let_each_record_through_once(spark, tmp_path):
+    new = once(f"{tmp_path}/ids", ["reading_id"], "arrived_at")
+    batches = [[(1, 6), (2, 6), (2, 6)], [(3, 1), (1, 6)], [(4, 3), (2, 6), (3, 1)]]
+    for expected in ([1, 2], [3], [4]), ([1, 2], [3], [4]):  # the second time as after a stop
+        for k, rows in enumerate(batches):
+            batch = spark.createDataFrame(rows, "reading_id bigint, hour int").selectExpr("reading_id", "timestamp_seconds(hour * 3600) arrived_at")
+            assert sorted(r.reading_id for r in new(batch, k).collect()) == expected[k]
+
+
+@pytest.mark.parametrize("job", ["latest_temperature_upsert"])
+def test_streams_hold_no_ids_in_the_state_store(spark, small_dir, monkeypatch, tmp_path, job):
+    monkeypatch.setattr(streams, "run_folder", lambda spark, name: f"{tmp_path}/{name}")
+    getattr(streams, job)(spark, small_dir, slices=2).count()
+    assert os.path.isdir(f"{tmp_path}/{job}/checkpoint/offsets") and not os.path.exists(f"{tmp_path}/{job}/checkpoint/state")
