@@ -15,7 +15,6 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -108,15 +107,19 @@ def likeness(a: Column, b: Column) -> Column:
 
     It is taken over the smaller share of the lexicon that both have; texts of very different length have none, and 0.
     """
+    ours, theirs = F.split(a, " "), F.split(b, " ")
+    level, other = (F.substring_index(groups[0], ":", 1).cast("int") for groups in (ours, theirs))
 
-    @F.pandas_udf("double")
-    def compare(left: pd.Series, right: pd.Series) -> pd.Series:
-        return pd.Series([alike(x, y) for x, y in zip(left, right)], dtype="float64")
+    def codes(groups: Column, second: Column) -> Column:
+        return F.split(F.substring_index(F.when(second, groups[1]).otherwise(groups[0]), ":", -1), ",")
 
-    return compare(a, b)
+    equal = F.zip_with(codes(ours, level <= other), codes(theirs, other <= level), lambda x, y: F.when((x != "") | (y != ""), x == y))
+    held, same = F.size(F.filter(equal, lambda e: e.isNotNull())), F.size(F.filter(equal, lambda e: e))
+    return F.when(a == b, 1.0).when((F.abs(level - other) > 1) | (held == 0), 0.0).otherwise(same / held)
 
 
 def alike(left: str, right: str) -> float:
+    """``likeness`` of two single fingerprints."""
     if left == right:
         return 1.0
     ours, theirs = (dict(group.split(":") for group in text.split(" ")) for text in (left, right))

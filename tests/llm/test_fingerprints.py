@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from calora.llm.arrays import ALPHANUMERIC, word_hashes
 from calora.llm.fingerprints import alike, band_terms, fingerprinter, likeness
@@ -61,3 +62,14 @@ def test_equal_texts_have_equal_fingerprints_whatever_stands_around_them(spark):
 def test_empty_table(spark):
     docs = table(spark, [])
     assert docs.select(fingerprinter(docs)("text")).collect() == []
+
+
+def test_likeness_of_columns_is_that_of_single_fingerprints(spark):
+    texts = [*corpus(40), *ODD, *("word " * n + "other" for n in (1, 2, 3)), *(" ".join(corpus(1)[0].split()[:n]) for n in (2, 3, 5, 9, 20))]
+    docs = table(spark, texts)
+    prints = docs.select("doc_id", fingerprinter(docs)("text").alias("f")).localCheckpoint()
+    pairs = prints.crossJoin(prints.select(F.col("f").alias("g"))).select("f", "g", likeness(F.col("f"), F.col("g")).alias("near"))
+    assert "Python" not in pairs._jdf.queryExecution().executedPlan().toString()
+    rows = pairs.collect()
+    assert [r.near for r in rows] == [alike(r.f, r.g) for r in rows]
+    assert len({r.near for r in rows}) > 3
