@@ -21,16 +21,19 @@ from calora.operators.udfs import (
     table_aggregate_per_key,
 )
 from calora.plans.common import distinct_readings, usable_temperature
+from calora.sources.tables import readings
 
 HASH_FACTOR = 12
 
 
 def id_hash_code(spark: SparkSession, data_dir: str, factor: int = HASH_FACTOR) -> DataFrame:
-    """Every reading with the scaled JVM hash of its sensor id (native expression).
+    """Every reading with the scaled JVM hash of its sensor id (native expression),
+    worked out once for each different id.
     The same function is registered for SQL as ``hash_code``."""
     register_hash_code(spark, "hash_code", factor)
-    r = distinct_readings(spark, data_dir)
-    return r.select("reading_id", "sensor_id", "ts", java_string_hash(F.col("sensor_id"), factor).alias("hash"))
+    r = readings(spark, data_dir)
+    hashes = r.select("sensor_id").distinct().select("sensor_id", java_string_hash(F.col("sensor_id"), factor).alias("hash"))
+    return r.select("reading_id", "sensor_id", "ts").distinct().join(hashes, "sensor_id").select("reading_id", "sensor_id", "ts", "hash")
 
 
 def id_hash_code_udf(spark: SparkSession, data_dir: str, factor: int = HASH_FACTOR) -> DataFrame:
