@@ -2,9 +2,22 @@
 
 from __future__ import annotations
 
-from calora.plans import functions
+from pathlib import Path
+
+from pyspark.sql import functions as F
+
+from calora.plans import exports, functions
 
 
 def test_hash_is_worked_out_once_for_each_different_id(spark, small_dir):
     plan = functions.id_hash_code(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert -1 < plan.find("Join") < plan.find("lambdafunction")
+
+
+def test_index_bodies_are_compressed_and_whole(spark, small_dir, tmp_path):
+    docs = exports.reading_documents_index(spark, small_dir, f"{tmp_path}/bodies")
+    files = list(Path(tmp_path, "bodies").glob("part-*"))
+    assert files and all(f.name.endswith(".txt.gz") for f in files)
+    lines = spark.read.text(f"{tmp_path}/bodies")
+    assert lines.count() == 2 * docs.count()
+    assert lines.where(F.col("value").startswith('{"index":{"_index":"sensor","_id":')).distinct().count() == docs.count()
