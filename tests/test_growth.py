@@ -6,7 +6,9 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from calora.plans import exports, functions
+from calora.operators.ordered import OrderedKeys
+from calora.plans import carried, exports, functions
+from calora.streaming import steps
 
 
 def test_hash_is_worked_out_once_for_each_different_id(spark, small_dir):
@@ -21,3 +23,15 @@ def test_index_bodies_are_compressed_and_whole(spark, small_dir, tmp_path):
     lines = spark.read.text(f"{tmp_path}/bodies")
     assert lines.count() == 2 * docs.count()
     assert lines.where(F.col("value").startswith('{"index":{"_index":"sensor","_id":')).distinct().count() == docs.count()
+
+
+def cooling(spark, n):
+    """Made-up readings of a sensor that only gets colder."""
+    return spark.range(n).selectExpr("id reading_id", "'sensor' sensor_id", "946684800 + id ts", "cast(5000 - id as double) temperature", "timestamp_seconds(id) arrived_at")
+
+
+def test_copies_are_dropped_while_looking_back(spark):
+    rows, seq = cooling(spark, 3), OrderedKeys(["sensor_id"], steps.ARRIVAL, F.lit(0))
+    found, now = steps.previous_temperatures(rows.union(rows), spark.createDataFrame([("sensor", 7.0)], carried.LAST), seq, "reading_id")
+    assert sorted((r.reading_id, r.previous) for r in found.collect()) == [(0, 7.0), (1, 5000.0), (2, 4999.0)]
+    assert [tuple(r) for r in now.collect()] == [("sensor", 4998.0)]
