@@ -30,6 +30,13 @@ def cooling(spark, n):
     return spark.range(n).selectExpr("id reading_id", "'sensor' sensor_id", "946684800 + id ts", "cast(5000 - id as double) temperature", "timestamp_seconds(id) arrived_at")
 
 
+def test_readings_that_change_no_place_are_left_out_early(spark):
+    rows = cooling(spark, 4000)
+    kept = steps.top2_candidates(rows, spark.createDataFrame([], carried.TOP))
+    assert {0, 1} <= {r.reading_id for r in kept.collect()} and kept.count() < 1000
+    assert steps.top2_candidates(rows, spark.createDataFrame([("sensor", 9000.0, 8000.0)], carried.TOP)).isEmpty()
+
+
 def test_copies_are_dropped_while_looking_back(spark):
     rows, seq = cooling(spark, 3), OrderedKeys(["sensor_id"], steps.ARRIVAL, F.lit(0))
     found, now = steps.previous_temperatures(rows.union(rows), spark.createDataFrame([("sensor", 7.0)], carried.LAST), seq, "reading_id")
