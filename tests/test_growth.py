@@ -42,3 +42,10 @@ def test_copies_are_dropped_while_looking_back(spark):
     found, now = steps.previous_temperatures(rows.union(rows), spark.createDataFrame([("sensor", 7.0)], carried.LAST), seq, "reading_id")
     assert sorted((r.reading_id, r.previous) for r in found.collect()) == [(0, 7.0), (1, 5000.0), (2, 4999.0)]
     assert [tuple(r) for r in now.collect()] == [("sensor", 4998.0)]
+
+
+def test_late_windows_are_aggregated_without_sorting(spark):
+    seq, none = OrderedKeys([], steps.ARRIVAL, F.lit(0)), spark.createDataFrame([], steps.WINDOW_STATE)
+    _, _, windows, _ = steps.late_windows(cooling(spark, 20), seq, none, None, 5, 60, 15, hold=lambda rows: rows)
+    assert "SortAggregate" not in windows._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.start - 946684800, r.n, r.last_ts - 946684800) for r in windows.collect()) == [(0, 5, 4), (5, 5, 9), (10, 5, 14), (15, 5, 19)]
