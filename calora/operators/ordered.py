@@ -32,6 +32,7 @@ from pyspark.sql.types import TimestampType
 
 CHUNK = "_chunk"
 SEGMENTS = 32  # quantiles that chunk borders are taken from
+TASK_ROWS = 500_000  # rows for a task that sorts or groups, so that its memory doesn't grow with the table
 
 _AGG = {"min": F.min, "max": F.max, "sum": F.sum, "count": F.count}
 # How the chunk totals of earlier chunks combine into a carry.
@@ -55,6 +56,11 @@ def clock_number(df: DataFrame, clock: str) -> Column:
     return F.col(clock)
 
 
+def tasks_for(df: DataFrame, rows: int) -> int:
+    """Into how many tasks to deal ``rows`` rows: the session's number of shuffle partitions, or more for a large table."""
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(rows / TASK_ROWS))
+
+
 def chunk_number(
     df: DataFrame,
     keys: list[str],
@@ -72,13 +78,18 @@ def chunk_number(
     segment between two quantiles evenly. One pass with partial aggregation returns
     the quantiles to the driver.
     """
+    return counted_chunks(df, keys, clock, target_rows, min_chunks, hot_share)[0]
+
+
+def counted_chunks(df: DataFrame, keys: list[str], clock: str, target_rows: int, min_chunks: int, hot_share: float = 1 / 3) -> tuple[Column, int]:
+    """``chunk_number`` and the number of rows, which the same pass finds."""
     t = clock_number(df, clock)
     places = [i / (4 * SEGMENTS) for i in range(4 * SEGMENTS + 1)]
     places[0], places[-1] = 0.0005, 0.9995  # what lies beyond belongs to the first and the last chunk
     n, grid = df.agg(F.count(F.lit(1)), F.percentile_approx(t, places, 10_000)).first()
     chunks = max(math.ceil(n * (hot_share if keys else 1.0) / max(1, target_rows)), min_chunks, 1)
     if chunks == 1 or grid is None:
-        return F.lit(0).cast("bigint")
+        return F.lit(0).cast("bigint"), n
     segments = min(chunks, SEGMENTS)
     borders = sorted({int(grid[round(i * 4 * SEGMENTS / segments)]) for i in range(segments + 1)})
     parts = math.ceil(chunks / segments)
@@ -93,7 +104,7 @@ def chunk_number(
         width = math.ceil((borders[high] - borders[low] + 1) / parts)
         return low * parts + F.least(F.greatest(F.floor((t - borders[low]) / width), F.lit(0)), F.lit(parts - 1))
 
-    return F.when(t.isNotNull(), within(0, max(1, len(borders) - 1)).cast("bigint")) if len(borders) > 1 else F.lit(0).cast("bigint")
+    return F.when(t.isNotNull(), within(0, max(1, len(borders) - 1)).cast("bigint")) if len(borders) > 1 else F.lit(0).cast("bigint"), n
 
 
 @dataclass
@@ -103,12 +114,14 @@ class OrderedKeys:
     ``order`` must be a total order within a key (ties only between exact
     copies). ``chunk`` is an expression that never decreases along ``order``.
     With no ``keys`` the whole table is one sequence; its number of chunks must
-    then be bounded, and the carry table is broadcast.
+    then be bounded, and the carry table is broadcast. ``rows``, if known, is the
+    number of rows: those of a large table are dealt out to more tasks.
     """
 
     keys: list[str]
     order: list[str]
     chunk: Column
+    rows: int = 0
 
     @classmethod
     def by_clock(cls, keys: list[str], order: list[str], width: int, clock_is_timestamp: bool = True) -> "OrderedKeys":
@@ -122,7 +135,7 @@ class OrderedKeys:
         cls, df: DataFrame, keys: list[str], order: list[str], target_rows: int = 1_000_000, min_chunks: int = 1
     ) -> "OrderedKeys":
         """Chunks sized from the data (see ``chunk_number``)."""
-        return cls(list(keys), list(order), chunk_number(df, keys, order[0], target_rows, min_chunks))
+        return cls(list(keys), list(order), *counted_chunks(df, keys, order[0], target_rows, min_chunks))
 
     # -- windows -------------------------------------------------------------
     def window(self) -> Window:
@@ -132,6 +145,13 @@ class OrderedKeys:
         return self.window().rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
 
     def with_chunk(self, df: DataFrame) -> DataFrame:
+        """``df`` with its chunk numbers, dealt out by them if it is large."""
+        if CHUNK in df.columns:
+            return df
+        df = self._numbered(df)
+        return df.repartition(tasks_for(df, self.rows), *self.keys, CHUNK) if self.rows > tasks_for(df, 0) * TASK_ROWS else df
+
+    def _numbered(self, df: DataFrame) -> DataFrame:
         return df if CHUNK in df.columns else df.withColumn(CHUNK, self.chunk)
 
     def _join_carry(self, df: DataFrame, carry: DataFrame) -> DataFrame:
@@ -194,7 +214,7 @@ class OrderedKeys:
                     return F.count_distinct(F.when(e.isNotNull(), F.col(copies_id)))
                 return _AGG[k](e)
 
-            summary = self.with_chunk(raw).groupBy(*self.keys, CHUNK).agg(
+            summary = self._numbered(raw).groupBy(*self.keys, CHUNK).agg(
                 *[total(k, e).alias(f"_tot_{n}") for n, (k, e) in specs.items()]
             )
             local = local.drop(*[f"_tot_{n}" for n in specs])

@@ -8,10 +8,13 @@ they run on ``OrderedKeys`` chunks and finish with a grouped aggregate.
 
 from __future__ import annotations
 
+import math
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
 from calora.functions.ordering import last_value
-from calora.operators.ordered import CHUNK, OrderedKeys
+from calora.operators.ordered import CHUNK, OrderedKeys, tasks_for
 
 
 def usable_value(value: Column) -> Column:
@@ -44,6 +47,30 @@ def time_window_agg(
     return out.select(*keys, F.col("_w.start").alias(start), F.col("_w.end").alias(end), *[c for c in out.columns if c not in (*keys, "_w")])
 
 
+def sliding_window_agg(
+    df: DataFrame, keys: list[str], time_col: str, size: str, slide: str, aggs: list[Column], start: str = "window_start", end: str = "window_end"
+) -> DataFrame:
+    """``time_window_agg`` for sliding windows of few rows each, which partial aggregation hardly shrinks.
+
+    Rows are dealt out by key and block of time before they are copied into their windows, to more tasks the larger
+    the table is. So they are shuffled about once, and a task holds a bounded number of windows. A window belongs to the block
+    that it starts in; rows up to ``size`` after the end of a block go to both blocks.
+    """
+    width, step = (pd.Timedelta(t).value // 1000 for t in (size, slide))
+    at = F.unix_micros(time_col)
+
+    def block(micros: Column) -> Column:
+        return micros - F.pmod(micros, F.lit(8 * width))
+
+    dealt = df.select("*", F.explode(F.array_distinct(F.array(block(at), block(at - width)))).alias("_block"))
+    dealt = dealt.repartition(tasks_for(df, df.count()), *keys, "_block")
+    starts = F.array(*[at - F.pmod(at, F.lit(step)) - i * step for i in range(math.ceil(width / step))])
+    windows = dealt.select("*", F.explode(starts).alias("_start")).where((F.col("_start") > at - width) & (block(F.col("_start")) == F.col("_block")))
+    out = windows.groupBy(*keys, "_block", "_start").agg(*aggs)
+    bounds = F.timestamp_micros("_start").alias(start), F.timestamp_micros(F.col("_start") + width).alias(end)
+    return out.select(*keys, *bounds, *[c for c in out.columns if c not in (*keys, "_block", "_start")])
+
+
 def max_and_last(
     value: str, last_col: str, order: list[str], max_name: str = "max_temperature", last_name: str = "last_ts", df: DataFrame | None = None
 ) -> list[Column]:

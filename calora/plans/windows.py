@@ -13,6 +13,7 @@ from calora.operators.windows import (
     frame_values,
     max_and_last,
     session_starts,
+    sliding_window_agg,
     time_window_agg,
     usable_value,
 )
@@ -69,7 +70,7 @@ def slide_window_max(spark: SparkSession, data_dir: str, size: str = "15 seconds
     """Event-time sliding windows: highest temperature and ts of the last-arrived reading
     (copies change neither)."""
     r = _timed(spark, data_dir, collapse=False)
-    return time_window_agg(r, ["sensor_id"], "event_time", size, slide, aggs=max_and_last("temperature", "ts", ARRIVAL, df=r))
+    return sliding_window_agg(r, ["sensor_id"], "event_time", size, slide, aggs=max_and_last("temperature", "ts", ARRIVAL, df=r))
 
 
 def _event_time_keys(df: DataFrame, target_rows: int) -> OrderedKeys:

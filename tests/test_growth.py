@@ -6,8 +6,9 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from calora.operators import ordered
 from calora.operators.ordered import OrderedKeys
-from calora.plans import carried, exports, functions
+from calora.plans import carried, exports, functions, windows
 from calora.streaming import steps
 
 
@@ -49,3 +50,11 @@ def test_late_windows_are_aggregated_without_sorting(spark):
     _, _, windows, _ = steps.late_windows(cooling(spark, 20), seq, none, None, 5, 60, 15, hold=lambda rows: rows)
     assert "SortAggregate" not in windows._jdf.queryExecution().executedPlan().toString()
     assert sorted((r.start - 946684800, r.n, r.last_ts - 946684800) for r in windows.collect()) == [(0, 5, 4), (5, 5, 9), (10, 5, 14), (15, 5, 19)]
+
+
+def test_sliding_windows_are_dealt_to_more_tasks_as_the_table_grows(spark, small_dir, monkeypatch):
+    few = windows.slide_window_max(spark, small_dir)
+    monkeypatch.setattr(ordered, "TASK_ROWS", 250)
+    many = windows.slide_window_max(spark, small_dir)
+    assert many.rdd.getNumPartitions() >= spark.read.parquet(f"{small_dir}/readings.parquet").where("ts > 0").count() // 300
+    assert many.exceptAll(few).isEmpty() and many.count() == few.count()
