@@ -69,7 +69,7 @@ def retract_changelog(spark: SparkSession, data_dir: str, target_rows: int = DEF
     raw = readings(spark, data_dir)
     seq = arrival_keys(raw, target_rows)
     r = seq.drop_copies(raw, "reading_id")
-    counted = seq.position(r, "n", raw=raw, copies_id="reading_id").drop(CHUNK)
+    counted = seq.position(r, "n").drop(CHUNK)  # counted in the sorted pass: different ids per chunk would fill a task's memory
     return retract_messages(counted, ["sensor_id"], "n")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from calora.operators import ordered
 from calora.operators.ordered import OrderedKeys
-from calora.plans import carried, exports, functions, windows
+from calora.plans import carried, exports, functions, rolling, windows
 from calora.streaming import steps
 
 
@@ -58,3 +58,8 @@ def test_sliding_windows_are_dealt_to_more_tasks_as_the_table_grows(spark, small
     many = windows.slide_window_max(spark, small_dir)
     assert many.rdd.getNumPartitions() >= spark.read.parquet(f"{small_dir}/readings.parquet").where("ts > 0").count() // 300
     assert many.exceptAll(few).isEmpty() and many.count() == few.count()
+
+
+def test_changelog_is_counted_without_collecting_ids(spark, small_dir):
+    plan = rolling.retract_changelog(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan
