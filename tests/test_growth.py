@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from calora.operators import ordered
 from calora.operators.ordered import OrderedKeys
-from calora.plans import carried, exports, functions, rolling, windows
+from calora.plans import carried, exports, functions, rolling, state, windows
 from calora.streaming import steps
 
 
@@ -63,3 +63,15 @@ def test_sliding_windows_are_dealt_to_more_tasks_as_the_table_grows(spark, small
 def test_changelog_is_counted_without_collecting_ids(spark, small_dir):
     plan = rolling.retract_changelog(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate" not in plan
+
+
+def test_looking_back_sorts_rows_once(spark, small_dir):
+    plan = state.alerts_to_table(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [lag(reading_id") == 1
+
+
+def test_looking_back_over_chunks_keeps_nulls_and_drops_copies(spark):
+    rows = cooling(spark, 6).withColumn("temperature", F.when(F.col("reading_id") != 3, F.col("temperature")))
+    raw, seq = rows.union(rows), OrderedKeys(["sensor_id"], steps.ARRIVAL, F.floor(F.col("reading_id") / 2))
+    found = seq.lookback(seq.drop_copies(raw, "reading_id"), 1, F.col("temperature"), "before", raw)
+    assert sorted((r.reading_id, r.before) for r in found.collect()) == [(0, []), (1, [5000.0]), (2, [4999.0]), (3, [4998.0]), (4, [None]), (5, [4996.0])]
