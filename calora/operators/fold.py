@@ -45,14 +45,15 @@ class MinTempMaxTs(KeyedReduce):
 
     @staticmethod
     def _max(a, b):
-        if a is None or pd.isna(a):
+        if a is None or a != a:  # a number that isn't itself is NaN, as pandas gives for null
             return b
-        if b is None or pd.isna(b):
+        if b is None or b != b:
             return a
-        return max(a, b)
+        return a if a >= b else b
 
     def first(self, row) -> tuple:
-        return (row.temperature, None if pd.isna(row.ts) else int(row.ts))
+        ts = row.ts
+        return (row.temperature, None if ts is None or ts != ts else int(ts))
 
     def step(self, acc: tuple, row) -> tuple:
         return self.combine(acc, self.first(row))
@@ -72,45 +73,42 @@ def _fold_sorted(reduce: KeyedReduce, rows: pd.DataFrame, acc: tuple | None) ->
 def fold_batch(df: DataFrame, seq: OrderedKeys, reduce: KeyedReduce, id_col: str) -> DataFrame:
     """Per row, the key's accumulator after that row (batch form, chunked).
 
-    Rows are hash-partitioned by (key, chunk) and sorted within partitions, so one
+    Rows are hash-partitioned by (key, chunk) and sorted within partitions, so a
     ``mapInPandas`` pass folds each chunk as a run of consecutive rows, batch by
-    batch (no chunk is held in memory as a whole). The chunk totals (last row of
-    each chunk) are combined in chunk order per key the same way, and each row's
-    accumulator is combined with the carry of the chunks before it.
+    batch (no chunk is held in memory as a whole). A first pass gives only the total of each
+    chunk. The totals are combined in chunk order per key the same way, and a second pass
+    folds each chunk on from the chunks before it.
     """
     keys = list(seq.keys)
     order = list(seq.order)
     inputs = list(reduce.inputs)
     cols = list(dict.fromkeys([*keys, CHUNK, *order, id_col, *inputs]))
     df = seq.with_chunk(df).select(*cols)
-    schema = df.schema
-    ddl = {f.name: f.dataType.simpleString() for f in schema}
+    ddl = {f.name: f.dataType.simpleString() for f in df.schema}
     acc_names = [n for n, _ in reduce.fields]
     acc_ddl = [f"`{n}` {t}" for n, t in reduce.fields]
+    carry_names = [f"_c_{n}" for n in acc_names]
     group_cols = [*keys, CHUNK]
-    local_cols = [*group_cols, *order, id_col]
-    local_schema = ", ".join([*[f"`{c}` {ddl[c]}" for c in dict.fromkeys(local_cols)], *acc_ddl])
+    group_ddl = [f"`{c}` {ddl[c]}" for c in group_cols]
 
-    def local(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, acc = None, None
+    def total(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, acc, done = None, None, []
         for pdf in batches:
-            groups = list(zip(*[pdf[c] for c in group_cols]))
-            rows = pdf[inputs].itertuples(index=False, name="Row")
-            accs = []
-            for g, row in zip(groups, rows):
+            for g, row in zip(zip(*[pdf[c] for c in group_cols]), pdf[inputs].itertuples(index=False, name="Row")):
                 if g != current:
-                    current, acc = g, None
-                acc = reduce.first(row) if acc is None else reduce.step(acc, row)
-                accs.append(acc)
-            out = pdf[list(dict.fromkeys(local_cols))].copy()
-            for i, n in enumerate(acc_names):
-                out[n] = [a[i] for a in accs]
-            yield out
-
-    folded = df.repartition(*group_cols).sortWithinPartitions(*group_cols, *order).mapInPandas(local, local_schema)
-    last = F.max_by(F.struct(*[F.col(n) for n in acc_names]), F.struct(*[F.col(c) for c in order]))
-    totals = folded.groupBy(*group_cols).agg(last.alias("_t")).select(*group_cols, *[F.col(f"_t.{n}").alias(n) for n in acc_names])
-    carry_schema = ", ".join([*[f"`{c}` {ddl[c]}" for c in group_cols], "_c_has boolean", *[f"`_c_{n}` {t}" for n, t in reduce.fields]])
+                    if current is not None:
+                        done.append((*current, *acc))
+                    current, acc = g, reduce.first(row)
+                else:
+                    acc = reduce.step(acc, row)
+            if done:
+                yield pd.DataFrame(done, columns=[*group_cols, *acc_names])
+                done = []
+        if current is not None:
+            yield pd.DataFrame([(*current, *acc)], columns=[*group_cols, *acc_names])
+
+    totals = df.repartition(*group_cols).sortWithinPartitions(*group_cols, *order).mapInPandas(total, ", ".join([*group_ddl, *acc_ddl]))
+    carry_schema = ", ".join([*group_ddl, "_c_has boolean", *[f"`_c_{n}` {t}" for n, t in reduce.fields]])
 
     def carries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, acc = None, None
@@ -123,26 +121,28 @@ def fold_batch(df: DataFrame, seq: OrderedKeys, reduce: KeyedReduce, id_col: str
                 rows.append((*[r[c] for c in group_cols], acc is not None, *(acc if acc is not None else [None] * len(acc_names))))
                 cur = tuple(r[n] for n in acc_names)
                 acc = cur if acc is None else reduce.combine(acc, cur)
-            yield pd.DataFrame(rows, columns=[*group_cols, "_c_has", *[f"_c_{n}" for n in acc_names]])
+            yield pd.DataFrame(rows, columns=[*group_cols, "_c_has", *carry_names])
 
-    carry = totals.repartition(*keys).sortWithinPartitions(*keys, CHUNK).mapInPandas(carries, carry_schema)
-    joined = folded.join(carry, group_cols, "left")
+    carry = totals.repartition(*keys).sortWithinPartitions(*keys, CHUNK).mapInPandas(carries, carry_schema).where("_c_has")
     out_schema = ", ".join([*[f"`{c}` {ddl[c]}" for c in keys], f"`{id_col}` {ddl[id_col]}", *acc_ddl])
 
-    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, acc = None, None
         for pdf in batches:
-            vals = []
-            has = pdf["_c_has"].tolist()
-            locs = list(zip(*[pdf[n] for n in acc_names]))
-            cars = list(zip(*[pdf[f"_c_{n}"] for n in acc_names]))
-            for h, loc, car in zip(has, locs, cars):
-                vals.append(reduce.combine(car, loc) if h is True or h == 1 else loc)
+            groups, carried = zip(*[pdf[c] for c in group_cols]), zip(pdf["_c_has"], *[pdf[c] for c in carry_names])
+            accs = []
+            for g, (has, *before), row in zip(groups, carried, pdf[inputs].itertuples(index=False, name="Row")):
+                if g != current:
+                    current, acc = g, tuple(before) if has is True or has == 1 else None
+                acc = reduce.first(row) if acc is None else reduce.step(acc, row)
+                accs.append(acc)
             out = pdf[[*keys, id_col]].copy()
             for i, n in enumerate(acc_names):
-                out[n] = [v[i] for v in vals]
+                out[n] = [a[i] for a in accs]
             yield out
 
-    return joined.mapInPandas(finish, out_schema)
+    joined = df.join(carry, group_cols, "left").repartition(*group_cols)
+    return joined.sortWithinPartitions(*group_cols, *order).mapInPandas(fold, out_schema)
 
 
 def fold_stream(stream: DataFrame, keys: list[str], order: list[str], reduce: KeyedReduce, id_col: str, out_mode: str = "append") -> DataFrame:

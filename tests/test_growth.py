@@ -7,6 +7,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from calora.operators import ordered
+from calora.operators.fold import MinTempMaxTs, fold_batch
 from calora.operators.ordered import OrderedKeys
 from calora.plans import carried, exports, functions, rolling, state, windows
 from calora.streaming import steps
@@ -75,3 +76,19 @@ def test_looking_back_over_chunks_keeps_nulls_and_drops_copies(spark):
     raw, seq = rows.union(rows), OrderedKeys(["sensor_id"], steps.ARRIVAL, F.floor(F.col("reading_id") / 2))
     found = seq.lookback(seq.drop_copies(raw, "reading_id"), 1, F.col("temperature"), "before", raw)
     assert sorted((r.reading_id, r.before) for r in found.collect()) == [(0, []), (1, [5000.0]), (2, [4999.0]), (3, [4998.0]), (4, [None]), (5, [4996.0])]
+
+
+def test_user_reduce_folds_on_from_earlier_chunks(spark):
+    class Counted(MinTempMaxTs):
+        """A reduce that may combine totals of chunks only, not single rows."""
+
+        def step(self, acc, row):
+            return (min(acc[0], row.temperature), max(acc[1], int(row.ts)))
+
+        def combine(self, a, b):
+            assert b[1] % 2  # a chunk ends with an odd second
+            return super().combine(a, b)
+
+    seq = OrderedKeys(["sensor_id"], steps.ARRIVAL, F.floor(F.col("reading_id") / 2))
+    found = fold_batch(cooling(spark, 6), seq, Counted(), "reading_id")
+    assert sorted((r.reading_id, r.min_temperature, r.max_ts - 946684800) for r in found.collect()) == [(i, 5000.0 - i, i) for i in range(6)]
