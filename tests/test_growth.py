@@ -92,3 +92,12 @@ def test_user_reduce_folds_on_from_earlier_chunks(spark):
     seq = OrderedKeys(["sensor_id"], steps.ARRIVAL, F.floor(F.col("reading_id") / 2))
     found = fold_batch(cooling(spark, 6), seq, Counted(), "reading_id")
     assert sorted((r.reading_id, r.min_temperature, r.max_ts - 946684800) for r in found.collect()) == [(i, 5000.0 - i, i) for i in range(6)]
+
+
+def sorted_passes(rows):
+    return rows._jdf.queryExecution().optimizedPlan().toString().count("Window [lag(reading_id")
+
+
+def test_batches_are_sorted_once_to_look_back(spark):
+    rows, seq = cooling(spark, 3), OrderedKeys(["sensor_id"], steps.ARRIVAL, F.lit(0))
+    assert sorted_passes(steps.previous_temperatures(rows, spark.createDataFrame([("sensor", 7.0)], carried.LAST), seq, "reading_id")[0]) == 1
