@@ -101,3 +101,9 @@ def sorted_passes(rows):
 def test_batches_are_sorted_once_to_look_back(spark):
     rows, seq = cooling(spark, 3), OrderedKeys(["sensor_id"], steps.ARRIVAL, F.lit(0))
     assert sorted_passes(steps.previous_temperatures(rows, spark.createDataFrame([("sensor", 7.0)], carried.LAST), seq, "reading_id")[0]) == 1
+
+
+def test_late_readings_are_found_in_one_sorted_pass(spark):
+    rows, seq, none = cooling(spark, 20), OrderedKeys([], steps.ARRIVAL, F.lit(0)), spark.createDataFrame([], steps.WINDOW_STATE)
+    _, late, _, _ = steps.late_windows(seq.drop_copies(rows, "reading_id"), seq, none, None, 5, 60, 15, hold=lambda r: r, raw=rows)
+    assert sorted_passes(late) == 1
