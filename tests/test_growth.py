@@ -107,3 +107,8 @@ def test_late_readings_are_found_in_one_sorted_pass(spark):
     rows, seq, none = cooling(spark, 20), OrderedKeys([], steps.ARRIVAL, F.lit(0)), spark.createDataFrame([], steps.WINDOW_STATE)
     _, late, _, _ = steps.late_windows(seq.drop_copies(rows, "reading_id"), seq, none, None, 5, 60, 15, hold=lambda r: r, raw=rows)
     assert sorted_passes(late) == 1
+
+
+def test_readings_behind_the_watermark_are_found_in_one_sorted_pass(spark):
+    rows, seq = cooling(spark, 20), OrderedKeys([], steps.ARRIVAL, F.lit(0))
+    assert sorted_passes(steps.in_time(seq.drop_copies(rows, "reading_id"), seq, None, 60, raw=rows)) == 1
