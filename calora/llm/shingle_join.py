@@ -1,13 +1,13 @@
-"""Similarity join of documents on word shingles, by prefix filters under several global token orders.
+"""Similarity join of documents on word shingles, by parts of their sets that are equal.
 
-Two sets whose Jaccard similarity reaches a threshold share one of their first few tokens whatever global order
-sorts the tokens. Every order that is asked gives such a filter, and a pair must pass them all before its sets
-are compared. The orders put shingles first that are rare in the whole corpus, so a passage that many documents
-share brings no candidates; ties are broken by another hash in each order.
+Shingle hashes are dealt into ranges. Two sets that are similar enough differ in few shingles, so they agree in all but
+as many ranges, and share one of the first few parts under any global order. A part holds several shingles, so sets that
+merely have a passage in common seldom share one. Parity sketches then give a lower bound of how far two sets differ,
+and only pairs within the limit become rows and have their whole sets compared.
 
 Documents with equal sets are one node. A group of near copies is first joined to a few of its own nodes, and
 only nodes that are still apart are then compared pair by pair, so no group brings forth all of its pairs.
-Nodes and shingles are 64-bit hashes; a chance collision has odds of about n^2 / 2^65 for n different sets.
+Nodes, parts and shingles are 64-bit hashes; a chance collision has odds of about n^2 / 2^65 for n different sets.
 """
 
 from __future__ import annotations
@@ -16,16 +16,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+import pyarrow.compute
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from calora.llm.arrays import SPACED, mixed, run_hashes, word_hashes
 from calora.llm.bitmaps import HashFilter
 from calora.llm.components import connected_components
 from calora.llm.storage import cut, stored
 
-#: Counters of the corpus sketch that the orders go by.
-COUNTERS = 1 << 23
-_PART = 1 << 17
+#: Nodes with a part in common that a task compares with as many others; more are dealt out in blocks of this size.
+BLOCK = 4096
+_ROWS = 1 << 17
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -40,74 +41,97 @@ def node_of(tokens: np.ndarray) -> int:
     return int((mixed(tokens, 7).sum(dtype=np.uint64) + np.uint64(len(tokens))).astype(np.int64)) if len(tokens) else 0
 
 
-def shingle_frequencies(docs: DataFrame, size: int) -> np.ndarray:
-    """How often shingles occur in all of ``docs``, in ``COUNTERS`` hashed counters of two bytes, scaled to their mean."""
+def most_apart(sizes: int, percent: int) -> int:
+    """In how many shingles two sets of ``percent`` similarity can differ that have ``sizes`` together."""
+    return sizes * (100 - percent) // (100 + percent)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.uint16)
-        for batch in batches:
-            held: list[np.ndarray] = []
-            for tokens in shingle_sets(batch.column(0), size):
-                held.append((tokens % np.uint64(COUNTERS)).astype(np.uint32))
-                if len(held) == 4096:
-                    add(total, held)
-            add(total, held)
-        for part in range(0, COUNTERS, _PART):
-            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "counts": [total[part : part + _PART].tobytes()]})
-
-    def add(total: np.ndarray, held: list[np.ndarray]) -> None:
-        if held:
-            at, n = np.unique(np.concatenate(held), return_counts=True)
-            total[at] = np.minimum(total[at] + n, 65535)
-            held.clear()
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, total = None, np.zeros(_PART, np.int64)
-        for batch in batches:
-            for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts")):
-                total += np.frombuffer(counts.as_buffer(), np.uint16)
-        yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "counts": [np.minimum(total, 2**32 - 1).astype(np.uint32).tobytes()]})
+def size_classes(percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest set size of each class, and in how many shingles its sets can differ from similar ones as large or larger."""
+    low = [1]
+    while low[-1] < 1 << 31:
+        low.append(max(low[-1] + 1, low[-1] * 3 // 2))
+    return np.array(low[:-1]), np.array([most_apart(n - 1 + 100 * (n - 1) // percent, percent) for n in low[1:]])
 
-    rows = docs.select("text").mapInArrow(count, "part int, counts binary")
-    merged = np.zeros(COUNTERS, np.uint32)
-    for row in rows.groupBy("part").applyInArrow(merge, "part int, counts binary").toLocalIterator():
-        merged[row.part : row.part + _PART] = np.frombuffer(row.counts, np.uint32)
-    mean = max(256, int(merged.mean()))
-    scaled = np.empty(COUNTERS, np.uint16)
-    for part in range(0, COUNTERS, _PART):  # in parts, as the counters take much of the driver's memory
-        scaled[part : part + _PART] = np.minimum(merged[part : part + _PART].astype(np.int64) * 256 // mean, 65535)
-    return scaled
 
+def part_keys(tokens: np.ndarray, percent: int, classes: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Hashes of parts of a sorted set; every other set of ``percent`` similarity has one of them too.
 
-def _orders(tokens: np.ndarray, frequency: np.ndarray, orders: int) -> list[np.ndarray]:
-    """The place of each token under each order: how frequent it is, ever more coarsely, then a hash."""
-    often = frequency[(tokens % np.uint64(COUNTERS)).astype(np.int64)].astype(np.uint64)
-    return [((often >> np.uint64(k)) << np.uint64(48)) | (mixed(tokens, k + 1) >> np.uint64(16)) for k in range(orders)]
+    The smaller set's class fixes the ranges, so a set takes part in its own class and in those of smaller partners.
+    The parts with the most shingles go first. A set with too few parts adds single shingles, which similar sets share too.
+    """
+    n, found = len(tokens), []
+    least = -(-percent * n // 100)
+    first, last = np.searchsorted(classes[0], [least, n], "right") - 1
+    for k in range(first, last + 1 if n else 0):
+        apart = int(classes[1][k])
+        part = (tokens >> np.uint64(32)) * np.uint64(apart + 1 + (apart + 1) // 2) >> np.uint64(32)
+        start = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
+        keys = mixed(np.add.reduceat(tokens, start) + mixed(part[start], 8), k)
+        if len(keys) > apart:
+            keys = keys[np.lexsort((keys, start - np.append(start[1:], n)))[: apart + 1]]
+        else:
+            found.append(mixed(tokens[: n - least + 1], 9))
+        found.append(keys)
+    return np.unique(np.concatenate(found)) if found else tokens
+
+
+def parity_sketch(tokens: np.ndarray) -> bytes:
+    """Bits that each tell if an odd number of shingles fell on them, two to four for each shingle."""
+    bits = 1 << max(6, len(tokens).bit_length() + 1)
+    return np.packbits(np.bincount((tokens & np.uint64(bits - 1)).astype(np.int64), minlength=bits).astype(np.uint8) & 1).tobytes()
+
+
+def sketches_apart(a: pa.Array, b: pa.Array) -> np.ndarray:
+    """For pairs of parity sketches, a number of shingles in which their sets differ at least."""
+    sizes = np.stack([pa.compute.binary_length(x).to_numpy() for x in (a, b)])
+    out = np.zeros(len(a), np.int64)
+    for kind in np.unique(sizes, axis=1).T:
+        at = np.flatnonzero((sizes == kind[:, None]).all(axis=0))
+        bits = [np.frombuffer(b"".join(x.take(pa.array(at)).to_pylist()), np.uint8).reshape(len(at), -1, kind.min()) for x in (a, b)]
+        out[at] = np.bitwise_count(np.bitwise_xor.reduce(np.concatenate(bits, axis=1), axis=1)).sum(axis=1)
+    return out
+
+
+def _profiles(docs: DataFrame, size: int) -> DataFrame:
+    """Per document: its id, set size, node and parity sketch."""
 
+    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(len(tokens), node_of(tokens), parity_sketch(tokens)) for tokens in shingle_sets(batch.column(1), size)]
+            sizes, nodes, sketches = zip(*rows) if rows else ((), (), ())
+            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(sketches, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "node", "sketch"])
 
-def _profiles(docs: DataFrame, size: int, percent: int, orders: int) -> DataFrame:
-    """Per document: its id, set size, node and prefix under each order."""
-    frequency = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(docs, size))
+    return docs.select("doc_id", "text").mapInArrow(profile, f"doc_id {dict(docs.dtypes)['doc_id']}, n_shingles bigint, node bigint, sketch binary")
 
-    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _shared_parts(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """(part, node, low, high) for parts that several nodes have, with the smallest and largest of these."""
+    classes = size_classes(percent)
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, nodes, firsts = [], [], [[] for _ in range(orders)]
-            for tokens in shingle_sets(batch.column(1), size):
-                n = len(tokens)
-                length = n + (-percent * n // 100) + 1 if n else 0  # what two linked sets can't both lack
-                sizes.append(n)
-                nodes.append(node_of(tokens))
-                for first, place in zip(firsts, _orders(tokens, frequency.value, orders)):
-                    first.append(tokens[np.argpartition(place, length - 1)[:length]] if length < n else tokens)
-            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64())]
-            for first in firsts:
-                at = np.concatenate([[0], np.cumsum([len(x) for x in first])]).astype(np.int32)
-                columns.append(pa.ListArray.from_arrays(pa.array(at), pa.array(np.concatenate([*first, np.empty(0, np.uint64)]).view(np.int64))))
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "node", *(f"prefix_{k}" for k in range(orders))])
-
-    kind = dict(docs.dtypes)["doc_id"]
-    prefixes = "".join(f", prefix_{k} array<bigint>" for k in range(orders))
-    return docs.select("doc_id", "text").mapInArrow(profile, f"doc_id {kind}, n_shingles bigint, node bigint{prefixes}")
+            seen, held, rows = set(), [], 0
+            for tokens in shingle_sets(batch.column(0), size):
+                node = node_of(tokens)
+                if len(tokens) and node not in seen:
+                    seen.add(node)
+                    held.append((node, part_keys(tokens, percent, classes)))
+                    rows += len(held[-1][1])
+                if rows > _ROWS:
+                    yield table(held)
+                    held, rows = [], 0
+            if held:
+                yield table(held)
+
+    def table(held: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
+        nodes = np.repeat(np.array([node for node, _ in held], np.int64), [len(keys) for _, keys in held])
+        return pa.RecordBatch.from_pydict({"part": np.concatenate([keys for _, keys in held]).view(np.int64), "node": nodes})
+
+    same = Window.partitionBy("part")
+    rows = docs.select("text").mapInArrow(parts, "part bigint, node bigint").repartition("part")
+    return rows.select("part", "node", F.min("node").over(same).alias("low"), F.max("node").over(same).alias("high")).where("low < high").distinct()
 
 
 def _sets_of(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
@@ -126,32 +150,85 @@ def _sets_of(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
     return docs.select("text").mapInArrow(pick, "node bigint, tokens array<bigint>").join(nodes, "node", "left_semi").dropDuplicates(["node"])
 
 
-def _linked(docs: DataFrame, pairs: DataFrame, info: DataFrame, size: int, percent: int, orders: int) -> DataFrame:
-    """Those of the pairs (a, b) that pass every order's filter and whose whole sets are similar enough.
+def _near_stars(pairs: DataFrame, info: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) that sizes and sketches let through."""
 
-    Whole sets take as much room as the texts, so only those of pairs that pass are built. They are dealt out by node once,
-    for both sides of the pairs.
-    """
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            apart = sketches_apart(batch.column("sketch_a"), batch.column("sketch_b"))
+            yield batch.select(["a", "b"]).filter(pa.array(apart <= most_apart(batch.column("sizes").to_numpy(), percent)))
+
+    both = pairs.join(_side(info, "a"), "a").join(_side(info, "b"), "b")
+    both = both.where(100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b"))
+    return both.select("a", "b", "sketch_a", "sketch_b", (F.col("n_shingles_a") + F.col("n_shingles_b")).alias("sizes")).mapInArrow(near, "a bigint, b bigint")
+
+
+def _near_in_parts(rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) with a part in common and different components that sizes and sketches let through.
 
-    def side(table: DataFrame, name: str) -> DataFrame:
-        return table.select(*[F.col(c).alias(name if c == "node" else f"{c}_{name}") for c in table.columns])
+    ``rows`` has part, node, component, n_shingles and sketch. Pairs are compared where a part's nodes lie together.
+    """
 
-    passed = pairs.join(side(info, "a"), "a").join(side(info, "b"), "b")
-    passed = passed.where(100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b"))
-    for k in range(1, orders):
-        passed = passed.where(F.arrays_overlap(f"prefix_{k}_a", f"prefix_{k}_b"))
-    passed = cut(passed.select("a", "b"))
-    sets = _sets_of(docs, passed.select(F.explode(F.array("a", "b")).alias("node")).distinct(), size)
-    both = passed.join(side(sets, "a"), "a").join(side(sets, "b"), "b")
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            held = pa.concat_tables([held, table]).combine_chunks() if held else table
+            start = starts(held)
+            if start[-1]:  # the last group may go on in the next batch
+                yield from compared(held.slice(0, start[-1]))
+                held = held.slice(start[-1])
+        if held:
+            yield from compared(held)
+
+    def starts(table: pa.Table) -> np.ndarray:
+        keys = np.stack([table.column(k).to_numpy() for k in ("part", "one", "two")])
+        return np.flatnonzero(np.concatenate([[True], (keys[:, 1:] != keys[:, :-1]).any(axis=0)]))
+
+    def compared(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        node, component, n, block, one, two = (table.column(k).to_numpy() for k in ("node", "component", "n_shingles", "block", "one", "two"))
+        sketch, start = table.column("sketch").combine_chunks(), starts(table)
+        others = np.repeat(np.append(start[1:], len(node)), np.diff(np.append(start, len(node)))) - np.arange(len(node)) - 1
+        total, first = np.cumsum(others), 0
+        while first < len(node):
+            last = max(first + 1, int(np.searchsorted(total, total[first] + _ROWS)))
+            size = others[first:last]
+            a = np.repeat(np.arange(first, last), size)
+            b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(size) - size, size)
+            fits = (component[a] != component[b]) & (100 * np.minimum(n[a], n[b]) >= percent * np.maximum(n[a], n[b]))
+            fits &= (one[a] == two[a]) | (block[a] != block[b])
+            a, b = a[fits], b[fits]
+            fits = sketches_apart(sketch.take(pa.array(a)), sketch.take(pa.array(b))) <= most_apart(n[a] + n[b], percent)
+            a, b = node[a[fits]], node[b[fits]]
+            yield pa.RecordBatch.from_pydict({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+            first = last
+
+    same = Window.partitionBy("part")
+    placed = rows.withColumn("block", F.floor((F.row_number().over(same.orderBy("node")) - 1) / BLOCK)).withColumn("last", F.max("block").over(same))
+    met = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), "last")))
+    met = met.withColumns({"one": F.least("block", "other"), "two": F.greatest("block", "other")}).drop("last", "other")
+    whole = met.repartition(F.xxhash64("part", "one", "two")).sortWithinPartitions("part", "one", "two")
+    return whole.mapInArrow(near, "a bigint, b bigint").distinct()
+
+
+def _linked(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose whole sets are similar enough. Whole sets take as much room as the texts."""
+    pairs = cut(pairs)
+    sets = _sets_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), size)
+    both = pairs.join(_side(sets, "a"), "a").join(_side(sets, "b"), "b")
     shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
     return both.where(100 * shared >= percent * (F.size("tokens_a") + F.size("tokens_b") - shared)).select("a", "b")
 
 
+def _side(table: DataFrame, name: str) -> DataFrame:
+    return table.select(*[F.col(c).alias(name if c == "node" else f"{c}_{name}") for c in table.columns])
+
+
 def _pair(a: Column, b: Column) -> tuple[Column, Column]:
     return F.least(a, b).alias("a"), F.greatest(a, b).alias("b")
 
 
-def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, orders: int = 2) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Each document's group under links of ``percent`` Jaccard similarity between sets of ``size``-word shingles.
 
     ``docs`` needs doc_id and text; other columns are ignored. Words lie between ASCII white space, A-Z count as a-z.
@@ -159,28 +236,20 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, ord
     that links reach. A text with fewer words than ``size`` is one shingle. A null, empty or blank text has no
     shingles, and is alone; so is its component_id its own id. Null ids are kept, and are smaller than none.
     """
-    profiles = stored(_profiles(docs, size, percent, orders), "shingle-profiles")
-    postings = profiles.where("n_shingles > 0").select("node", F.explode("prefix_0").alias("token"))
-    ends = postings.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    shared = stored(postings.join(ends, "token").distinct(), "shared-shingles")
+    profiles = stored(_profiles(docs, size), "shingle-profiles")
+    shared = stored(_shared_parts(docs, size, percent), "shared-parts")
     nodes = shared.select("node").distinct()
-    info = stored(profiles.join(nodes, "node", "left_semi").drop("doc_id", "prefix_0").dropDuplicates(["node"]), "prefixes")
+    info = stored(profiles.select("node", "n_shingles", "sketch").join(nodes, "node", "left_semi").dropDuplicates(["node"]), "sketches")
 
     stars = shared.select("node", F.explode(F.array("low", "high")).alias("other")).where("node <> other")
     tried = cut(stars.select(*_pair(F.col("node"), F.col("other"))).distinct())
-    links = cut(_linked(docs, tried, info, size, percent, orders))
+    links = cut(_linked(docs, _near_stars(tried, info, percent), size, percent))
     groups = connected_components(links)
 
-    def labelled(groups: DataFrame) -> DataFrame:
-        own = shared.select("token", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        apart = own.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("token")
-        return own.join(apart, "token", "left_semi")
-
-    left = cut(labelled(groups))
-    one = left.select("token", F.col("node").alias("a"), F.col("component").alias("component_a"))
-    other = left.select("token", F.col("node").alias("b"), F.col("component").alias("component_b"))
-    rest = one.join(other, "token").where("a < b and component_a <> component_b").select("a", "b").distinct().join(tried, ["a", "b"], "left_anti")
-    groups = connected_components(links.union(_linked(docs, rest, info, size, percent, orders)))
+    own = shared.select("part", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    apart = own.groupBy("part").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("part")
+    rest = _near_in_parts(own.join(apart, "part", "left_semi").join(info, "node"), percent).join(tried, ["a", "b"], "left_anti")
+    groups = connected_components(links.union(_linked(docs, rest, size, percent)))
 
     group = F.when(F.col("n_shingles") > 0, F.coalesce("component", "node"))
     members = profiles.select("doc_id", "n_shingles", "node").join(groups, "node", "left").select("doc_id", "n_shingles", group.alias("group"))
